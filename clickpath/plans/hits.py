@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.functions import extract_brand, extract_query_keys, extract_utm_medium, extract_utm_source
 from clickpath.functions import extract_vehicle, flag_action
-from clickpath.operators import blocks, features, hits
+from clickpath.operators import blocks, features, hits, sketches
 from clickpath.sources.tables import Tables
 
 
@@ -115,3 +115,15 @@ def vocabulary_drift_job(spark: SparkSession, root: str) -> DataFrame:
     hf, _ = features.hit_features_and_labels(t.ga_hits)
     return features.vocabulary_drift(t.model_features, hf)
 
+
+
+def approx_distinct_sessions_by_source_job(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_sessions_by_source(Tables(spark, root).ga_hits)
+
+
+def approx_hit_time_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_hit_time_quantiles(Tables(spark, root).ga_hits)
+
+
+def approx_top_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_pages(Tables(spark, root).ga_hits)
