@@ -87,6 +87,12 @@ def feature_stages(feature_list: list[tuple], categoricals=CATEGORICALS, smoothi
     return [*encoder_stages(categoricals, smoothing), *assembly_stages(feature_list, categoricals)]
 
 
+def _compact(df: DataFrame) -> DataFrame:
+    """Merges the fold parts' partitions (no shuffle) so every boosting round runs fewer tasks."""
+    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+
+
 def out_of_fold_encode(rows: DataFrame, categoricals=CATEGORICALS, smoothing: float = 1.0, folds: int = 5,
                        seed: int = 42) -> DataFrame:
     """Encodes each row with statistics fitted on the other folds only.
@@ -154,6 +160,7 @@ class Prepared:
     train_vec: DataFrame
     test_vec: DataFrame
     n_unlabelled: int
+    train_rows: DataFrame
 
 
 def prepare(features: DataFrame, hit_features: DataFrame | None, params: TrainParams, model_name: str = "last",
@@ -168,16 +175,16 @@ def prepare(features: DataFrame, hit_features: DataFrame | None, params: TrainPa
     labelled = features.where(F.col("is_action").isNotNull()).withColumn("label", F.col("is_action").cast("double"))
     n_unlabelled = features.where(F.col("is_action").isNull()).select("session_id").distinct().count()
     parts = stratified_split(labelled, params.test_size, params.seed).cache()
-    train_rows = with_class_weights(parts.where(F.col("split") == "train"))
+    train_rows = with_class_weights(parts.where(F.col("split") == "train")).cache()
     test_rows = with_class_weights(parts.where(F.col("split") == "test"))
     cats = settings.categoricals
     encoder = Pipeline(stages=encoder_stages(cats, params.smoothing)).fit(train_rows)
     assemble = Pipeline(stages=assembly_stages(flist, cats)).fit(train_rows.limit(0))
     train_enc = out_of_fold_encode(train_rows, cats, params.smoothing, seed=params.seed)
     vec = ["session_id", "label", "weight", "vector"]
-    train_vec = assemble.transform(train_enc).select(*vec).cache()
+    train_vec = _compact(assemble.transform(train_enc).select(*vec)).cache()
     test_vec = assemble.transform(encoder.transform(test_rows)).select(*vec).cache()
-    return Prepared(flist, labelled, parts, train_vec, test_vec, n_unlabelled)
+    return Prepared(flist, labelled, parts, train_vec, test_vec, n_unlabelled, train_rows)
 
 
 def hold_out_fit(prep: Prepared, params: TrainParams):
@@ -213,8 +220,7 @@ def train(features: DataFrame, hit_features: DataFrame | None, params: TrainPara
     f1_train = _f1(cut.transform(prep.train_vec))
     f1_test = _f1(cut.transform(prep.test_vec))
     final = refit(prep, params, best_rounds, settings)
-    prep.train_vec.unpersist()
-    prep.test_vec.unpersist()
+    release(prep)
     return TrainingRun(params, prep.feature_list, losses, best_rounds, best_loss, f1_train, f1_test, n_train,
                        n_test, prep.n_unlabelled, final, prep.split, {"hold_out_trees": full.getNumTrees})
 
@@ -222,34 +228,50 @@ def train(features: DataFrame, hit_features: DataFrame | None, params: TrainPara
 def refit(prep: Prepared, params: TrainParams, rounds: int, settings: Settings = DEFAULTS) -> PipelineModel:
     """The final model: encoders fitted on all labelled rows, trees on their out-of-fold encodings."""
     cats = settings.categoricals
-    everything = with_class_weights(prep.labelled)
+    everything = with_class_weights(prep.labelled).cache()
     encoder = Pipeline(stages=encoder_stages(cats, params.smoothing)).fit(everything)
     assemble = Pipeline(stages=assembly_stages(prep.feature_list, cats)).fit(everything.limit(0))
     rows = assemble.transform(out_of_fold_encode(everything, cats, params.smoothing, seed=params.seed))
-    trees = _classifier(params, rounds).fit(rows.select("label", "weight", "vector").cache())
+    vectors = _compact(rows.select("label", "weight", "vector")).cache()
+    trees = _classifier(params, rounds).fit(vectors)
+    vectors.unpersist()
+    everything.unpersist()
     return PipelineModel(stages=[*encoder.stages, *assemble.stages, trees])
 
 
+def release(prep: Prepared) -> None:
+    """Drops the cached training rows of a finished run."""
+    for df in (prep.train_vec, prep.test_vec, prep.train_rows, prep.split):
+        df.unpersist()
+
+
 def sweep(features: DataFrame, hit_features: DataFrame | None, depths, limits, params: TrainParams = TrainParams(),
-          settings: Settings = DEFAULTS) -> list[tuple[int, int, int, float]]:
+          settings: Settings = DEFAULTS, parallelism: int = 4) -> list[tuple[int, int, int, float]]:
     """Hold-out F1 per (depth, round limit), with one shared split.
 
     Per depth, one fit with the largest limit gives the loss of every round, so the best round
     under each smaller limit is read from the same curve; only the cut models are refitted.
+    Depths are fitted concurrently from driver threads, each one a separate chain of Spark jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     prep = prepare(features, hit_features, params, settings=settings)
-    out = []
-    for depth in depths:
+
+    def one_depth(depth: int) -> list[tuple[int, int, int, float]]:
         p = TrainParams(params.test_size, params.seed, depth, max(limits), params.smoothing, params.use_blocks)
         full, losses = hold_out_fit(prep, p)
         cuts: dict[int, float] = {}
+        rows = []
         for limit in limits:
             rounds, _ = best_round(losses, limit)
             if rounds not in cuts:
                 cuts[rounds] = _f1(cut_model(prep, p, full, rounds).transform(prep.test_vec))
-            out.append((depth, limit, rounds, cuts[rounds]))
-    prep.train_vec.unpersist()
-    prep.test_vec.unpersist()
+            rows.append((depth, limit, rounds, cuts[rounds]))
+        return rows
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(depths)))) as pool:
+        out = [row for rows in pool.map(one_depth, depths) for row in rows]
+    release(prep)
     return out
 
 

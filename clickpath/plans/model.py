@@ -35,6 +35,7 @@ def training_run(spark: SparkSession, root: str, params: boosting.TrainParams =
         built, hf = batch_features(spark, root)
         built = built.persist()
         _RUNS[key] = boosting.train(built, hf if params.use_blocks else None, params)
+        built.unpersist()
     return _RUNS[key]
 
 
@@ -151,7 +152,9 @@ def score_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sweep_tree_depth_job(spark: SparkSession, root: str, depths=(2, 3, 4, 6), limits=(50, 100, 200)) -> DataFrame:
     built, hf = batch_features(spark, root)
-    rows = boosting.sweep(built.persist(), hf, depths, limits)
+    built = built.persist()
+    rows = boosting.sweep(built, hf, depths, limits)
+    built.unpersist()
     return spark.createDataFrame(rows, "depth int, max_rounds int, best_rounds int, f1_test double")
 
 

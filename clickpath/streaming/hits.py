@@ -150,32 +150,37 @@ def daily_source_rates_sink(stage_dir: str, out_dir: str, settings: Settings = D
     return write
 
 
-def _existing_days(spark: SparkSession, out_dir: str) -> set:
+def _emitted_days(spark: SparkSession, manifest: str) -> set:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    path = jvm.org.apache.hadoop.fs.Path(manifest)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return set()
-    return {
-        s.getPath().getName().split("=", 1)[1]
-        for s in fs.listStatus(path)
-        if s.getPath().getName().startswith("batch_date=") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    }
+    return {r["batch_date"] for r in spark.read.parquet(manifest).select("batch_date").distinct().collect()}
 
 
 def emit_completed_days(spark: SparkSession, stage_dir: str, out_dir: str, settings: Settings = DEFAULTS,
                         final: bool = False) -> None:
-    """Writes the source block of every staged day that is complete and not yet written."""
+    """Writes the source block of every staged day that is complete and not yet written.
+
+    All such days are computed in one plan keyed by day and written with dynamic partition
+    overwrite (a rerun rewrites a day whole); the emitted days are then recorded in a manifest,
+    which also covers days whose block is empty.
+    """
     staged = spark.read.parquet(stage_dir).drop("_batch")
     days = sorted(r["batch_date"] for r in staged.select("batch_date").distinct().collect())
-    if not days:
-        return
     complete = days if final else days[:-1]
-    done = _existing_days(spark, out_dir)
-    for day in [d for d in complete if d.isoformat() not in done]:
-        rows = staged.where(F.col("batch_date") == F.lit(day))
-        block = source_block(rows, settings, batch_keys=["batch_date"]).drop("batch_date")
-        block.write.mode("overwrite").parquet(f"{out_dir}/batch_date={day.isoformat()}")
+    manifest = f"{stage_dir.rstrip('/')}__emitted"
+    done = _emitted_days(spark, manifest)
+    todo = [d for d in complete if d not in done]
+    if not todo:
+        return
+    rows = staged.where(F.col("batch_date").isin(todo))
+    block = source_block(rows, settings, batch_keys=["batch_date"])
+    (
+        block.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_date").parquet(out_dir)
+    )
+    spark.createDataFrame([(d,) for d in todo], "batch_date date").write.mode("append").parquet(manifest)
 
 
 def run_daily_source_rates(spark: SparkSession, source: str, stage_dir: str, out_dir: str, checkpoint: str,
@@ -184,7 +189,8 @@ def run_daily_source_rates(spark: SparkSession, source: str, stage_dir: str, out
     stream = read_hits_stream(spark, source, files_per_trigger)
     _run(stream.writeStream.foreachBatch(daily_source_rates_sink(stage_dir, out_dir, settings)), checkpoint)
     emit_completed_days(spark, stage_dir, out_dir, settings, final=True)
-    out = spark.read.parquet(out_dir)
+    schema = "session_id string, url_source string, rate double, batch_date date"
+    out = spark.read.schema(schema).parquet(out_dir)
     return out.select("batch_date", "session_id", "url_source", "rate")
 
 
