@@ -100,13 +100,21 @@ def out_of_fold_encode(rows: DataFrame, categoricals=CATEGORICALS, smoothing: fl
     A row's own label never enters its encoding, so a rare value cannot memorise the labels of
     the rows that carry it (the leak that ordered target statistics also avoid).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     fold = F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), F.col("session_id")), F.lit(folds))
     tagged = rows.withColumn("_fold", fold)
-    out = None
-    for f in range(folds):
+
+    def encode(f: int) -> DataFrame:
         model = Pipeline(stages=encoder_stages(categoricals, smoothing)).fit(tagged.where(F.col("_fold") != f))
-        part = model.transform(tagged.where(F.col("_fold") == f))
-        out = part if out is None else out.unionByName(part)
+        return model.transform(tagged.where(F.col("_fold") == f))
+
+    # The fold encoders are independent small aggregations; they are fitted concurrently.
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(encode, range(folds)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out.drop("_fold")
 
 
@@ -216,10 +224,17 @@ def train(features: DataFrame, hit_features: DataFrame | None, params: TrainPara
     n_train, n_test = prep.train_vec.count(), prep.test_vec.count()
     full, losses = hold_out_fit(prep, params)
     best_rounds, best_loss = best_round(losses)
-    cut = cut_model(prep, params, full, best_rounds)
-    f1_train = _f1(cut.transform(prep.train_vec))
-    f1_test = _f1(cut.transform(prep.test_vec))
-    final = refit(prep, params, best_rounds, settings)
+    from concurrent.futures import ThreadPoolExecutor
+
+    def hold_out_scores() -> tuple[float, float]:
+        cut = cut_model(prep, params, full, best_rounds)
+        return _f1(cut.transform(prep.train_vec)), _f1(cut.transform(prep.test_vec))
+
+    # The cut hold-out model and the final refit need only the round count, so they run side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        scores = pool.submit(hold_out_scores)
+        final_model = pool.submit(refit, prep, params, best_rounds, settings)
+        (f1_train, f1_test), final = scores.result(), final_model.result()
     release(prep)
     return TrainingRun(params, prep.feature_list, losses, best_rounds, best_loss, f1_train, f1_test, n_train,
                        n_test, prep.n_unlabelled, final, prep.split, {"hold_out_trees": full.getNumTrees})

@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpath.runtime import materialize
 from clickpath.config import BLOCK_ORDER, BLOCK_PREFIX, CATEGORICALS, DEFAULTS, Settings
-from clickpath.operators.blocks import HIT_FEATURES_SQL, drop_denied_sources, merge_source_aliases
-from clickpath.operators.blocks import prune_inactive_sources, prune_rare_sources
-from clickpath.operators.hits import ENRICHED_HITS_SQL, SESSION_LABEL_SQL, enrich_hits
+from clickpath.operators.blocks import HIT_FEATURES_SQL
+from clickpath.operators.hits import ENRICHED_HITS_SQL, SESSION_LABEL_SQL, enrich_hits, session_label
 from clickpath.operators.sessions import dedupe_sessions, fill_categoricals
 
 
@@ -49,48 +49,69 @@ def block_rank(block: Column | str) -> Column:
     return expr
 
 
-def block_rates(enriched: DataFrame, batch_keys: Sequence[str] = ()) -> DataFrame:
-    """All rate blocks and the label from one pass over hits and one shuffle.
+def block_rates(enriched: DataFrame, batch_keys: Sequence[str] = (), with_label: bool = False) -> DataFrame:
+    """All rate blocks (and optionally the label) from one pass over hits and one shuffle.
 
-    Each hit is expanded into its (block, key) pairs plus one label entry, then a single
-    aggregate computes the mean flag and hit count per (session, block, key). Since the flag is
-    0 or 1, a session's label is 1 exactly when its label entry's mean is above 0.
+    Each hit is expanded into its (block, key) pairs, plus one label entry when asked, then a
+    single aggregate computes the mean flag per (session, block, key). Since the flag is 0 or 1,
+    a session's label is 1 exactly when its label entry's mean is above 0.
     """
-    entries = F.array(
+    pairs = [
         F.struct(F.lit("source").alias("block"), F.col("url_source").alias("key")),
         F.struct(F.lit("vehicle").alias("block"), F.col("vehicle").alias("key")),
         F.struct(F.lit("brand").alias("block"), F.col("brand").alias("key")),
-        F.struct(F.lit(LABEL_BLOCK).alias("block"), F.lit("").alias("key")),
-    )
-    exploded = enriched.select(*batch_keys, "session_id", "is_action", F.inline(entries))
+    ]
+    if with_label:
+        pairs.append(F.struct(F.lit(LABEL_BLOCK).alias("block"), F.lit("").alias("key")))
+    exploded = enriched.select(*batch_keys, "session_id", "is_action", F.inline(F.array(*pairs)))
     return (
         exploded.where(F.col("key").isNotNull())
         .groupBy(*batch_keys, "session_id", "block", "key")
-        .agg(F.avg("is_action").cast("double").alias("rate"), F.count(F.lit(1)).alias("n_hits"))
+        .agg(F.avg("is_action").cast("double").alias("rate"))
     )
 
 
-def features_from_rates(rates: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()):
-    """(hit_features, session_label) computed from ``block_rates`` output."""
-    cols = [*batch_keys, "session_id"]
-    src = rates.where(F.col("block") == "source").select(*cols, F.col("key").alias("url_source"), "rate")
-    src = prune_inactive_sources(src, batch_keys)
-    src = merge_source_aliases(src, settings, batch_keys)
-    src = prune_rare_sources(src, settings, batch_keys)
-    src = drop_denied_sources(src, settings)
-    blocks = src.select(*cols, F.lit("source").alias("block"), F.col("url_source").alias("feature_key"), "rate")
-    others = rates.where(F.col("block").isin("vehicle", "brand")).select(
-        *cols, "block", F.col("key").alias("feature_key"), "rate"
-    )
-    labels = rates.where(F.col("block") == LABEL_BLOCK).select(
-        *cols, (F.col("rate") > 0).cast("int").alias("is_action")
+def prune_blocks(rates: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
+    """The four source-pruning steps applied to all blocks at once; only source keys are affected.
+
+    Running the steps over the whole long frame keeps the plan a single chain. The rates are read
+    by each step and by its mass table (one row per (block, key), joined back as a semi join), so
+    callers pass them materialized: hits are then parsed and aggregated once.
+    """
+    keys = [*batch_keys, "block", "key"]
+    is_source = F.col("block") == F.lit("source")
+
+    def keep_by_mass(frame: DataFrame, keep) -> DataFrame:
+        mass = frame.groupBy(*keys).agg(F.sum("rate").alias("mass"))
+        kept = mass.where(~is_source | keep(F.col("mass"))).select(*keys)
+        return frame.join(kept, keys, "left_semi").select(*frame.columns)
+
+    active = keep_by_mass(rates, lambda m: m > 0)
+    canonical = F.col("key")
+    for alias, target in settings.source_aliases:
+        canonical = F.when(is_source & (F.col("key") == F.lit(alias)), F.lit(target)).otherwise(canonical)
+    merged = (
+        active.withColumn("key", canonical)
+        .groupBy(*batch_keys, "session_id", "block", "key")
+        .agg(F.sum("rate").cast("double").alias("rate"))
     )
-    return blocks.unionByName(others), labels
+    digits, floor = settings.mass_round_digits, settings.rare_source_mass
+    frequent = keep_by_mass(merged, lambda m: F.round(m, digits) > F.lit(floor))
+    return frequent.where(~(is_source & F.col("key").isin(list(settings.source_denylist))))
 
 
-def hit_features_and_labels(hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()):
+def hit_features(hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
+    """The three pruned rate blocks in long form: (session_id, block, feature_key, rate)."""
     enriched = enrich_hits(hits, settings, keep=[*batch_keys, "session_id"])
-    return features_from_rates(block_rates(enriched, batch_keys), settings, batch_keys)
+    rates = materialize(block_rates(enriched, batch_keys))
+    chain = prune_blocks(rates, settings, batch_keys)
+    return chain.select(*batch_keys, "session_id", "block", F.col("key").alias("feature_key"), "rate")
+
+
+def hit_features_and_labels(hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()):
+    """(hit_features, session_label); the label is its own light aggregate over two columns."""
+    labels = session_label(enrich_hits(hits, settings, keep=[*batch_keys, "session_id"]), batch_keys)
+    return hit_features(hits, settings, batch_keys), labels
 
 
 def feature_maps(hit_features: DataFrame, batch_keys: Sequence[str] = ()) -> DataFrame:
@@ -105,6 +126,23 @@ def feature_maps(hit_features: DataFrame, batch_keys: Sequence[str] = ()) -> Dat
     )
 
 
+def session_maps_and_labels(hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
+    """Per session with hits: its feature map and label, from one pass over hits.
+
+    Label entries travel through the pruning chain untouched, and a single aggregate per session
+    builds the map from the block entries and the label from the label entry.
+    """
+    enriched = enrich_hits(hits, settings, keep=[*batch_keys, "session_id"])
+    rates = materialize(block_rates(enriched, batch_keys, with_label=True))
+    chain = prune_blocks(rates, settings, batch_keys)
+    is_label = F.col("block") == F.lit(LABEL_BLOCK)
+    entry = F.struct(F.concat(block_prefix("block"), F.col("key")).alias("k"), F.col("rate").alias("v"))
+    return chain.groupBy(*batch_keys, "session_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(~is_label, entry)))).alias("features"),
+        F.max(F.when(is_label, (F.col("rate") > 0).cast("int"))).alias("is_action"),
+    )
+
+
 ATTACH_LABEL_SQL = f"""
 SELECT s.session_id, l.is_action
 FROM (SELECT DISTINCT session_id FROM ga_sessions) s
@@ -123,7 +161,7 @@ SESSION_COLUMNS_OUT = ("visit_number", *CATEGORICALS)
 
 def session_features(sessions: DataFrame, hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
     """Resolved sessions with filled categoricals and their feature map; no label."""
-    hf, _ = hit_features_and_labels(hits, settings, batch_keys)
+    hf = hit_features(hits, settings, batch_keys)
     keys = [*batch_keys, "session_id"]
     s = fill_categoricals(dedupe_sessions(sessions, batch_keys), settings)
     joined = s.join(feature_maps(hf, batch_keys), keys, "left")
@@ -165,12 +203,12 @@ def build_features(sessions: DataFrame, hits: DataFrame, settings: Settings = DE
     """One labelled feature row per session of the batch.
 
     Hits of sessions absent from the session export still count for source pruning, because the
-    blocks are built from hits alone before they meet the session list.
+    blocks are built from hits alone before they meet the session list. Hits are read once:
+    the feature map and the label come out of the same per-session aggregate.
     """
-    hf, labels = hit_features_and_labels(hits, settings, batch_keys)
     keys = [*batch_keys, "session_id"]
     s = fill_categoricals(dedupe_sessions(sessions, batch_keys), settings)
-    joined = s.join(labels, keys, "left").join(feature_maps(hf, batch_keys), keys, "left")
+    joined = s.join(session_maps_and_labels(hits, settings, batch_keys), keys, "left")
     return joined.select(
         *keys, *SESSION_COLUMNS_OUT, "is_action", F.coalesce("features", empty_features()).alias("features")
     )

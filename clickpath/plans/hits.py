@@ -96,12 +96,12 @@ def drop_denied_sources_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hit_features_job(spark: SparkSession, root: str) -> DataFrame:
-    hf, _ = features.hit_features_and_labels(Tables(spark, root).ga_hits)
+    hf = features.hit_features(Tables(spark, root).ga_hits)
     return hf
 
 
 def feature_vocabulary_job(spark: SparkSession, root: str) -> DataFrame:
-    hf, _ = features.hit_features_and_labels(Tables(spark, root).ga_hits)
+    hf = features.hit_features(Tables(spark, root).ga_hits)
     return features.feature_vocabulary(hf)
 
 
@@ -112,7 +112,7 @@ def label_leak_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 def vocabulary_drift_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    hf, _ = features.hit_features_and_labels(t.ga_hits)
+    hf = features.hit_features(t.ga_hits)
     return features.vocabulary_drift(t.model_features, hf)
 
 

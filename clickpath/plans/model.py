@@ -24,7 +24,7 @@ _RUNS: dict[tuple, boosting.TrainingRun] = {}
 
 def batch_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, root)
-    hf, _ = features.hit_features_and_labels(t.ga_hits)
+    hf = features.hit_features(t.ga_hits)
     return features.build_features(t.ga_sessions, t.ga_hits), hf
 
 

@@ -48,7 +48,7 @@ def densify_block_job(spark: SparkSession, root: str) -> DataFrame:
 
 def join_feature_blocks_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    hf, _ = features.hit_features_and_labels(t.ga_hits)
+    hf = features.hit_features(t.ga_hits)
     return features.join_feature_blocks(t.ga_sessions, hf)
 
 
@@ -82,7 +82,7 @@ def daily_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 def align_features_job(spark: SparkSession, root: str, model_name: str = "last") -> DataFrame:
     t = Tables(spark, root)
-    hf, labels = features.hit_features_and_labels(t.ga_hits)
+    hf = features.hit_features(t.ga_hits)
     built = features.build_features(t.ga_sessions, t.ga_hits)
     return features.align_features(built, t.model_features, hf, model_name)
 

@@ -64,3 +64,14 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Writes ``df`` once to the shared checkpoint folder and returns a frame reading it.
+
+    Used where one aggregate feeds several branches of a plan: the branches read the written
+    result instead of recomputing it from the source, and the lineage is cut, so a lost executor
+    costs a re-read, not a recomputation from raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
