@@ -22,9 +22,7 @@ from clickpath.operators.hits import (
     BRAND_ACTION_RATES_SQL,
     SOURCE_ACTION_RATES_SQL,
     VEHICLE_ACTION_RATES_SQL,
-    brand_action_rates,
     source_action_rates,
-    vehicle_action_rates,
 )
 
 KEY = "url_source"
@@ -111,19 +109,4 @@ SELECT session_id, 'brand', brand, rate FROM ({BRAND_ACTION_RATES_SQL})
 """
 
 
-def hit_features(enriched: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
-    """The three rate blocks in long form: (session_id, block, feature_key, rate)."""
-    cols = [*batch_keys, "session_id"]
-    src = source_block(enriched, settings, batch_keys).select(
-        *cols, F.lit("source").alias("block"), F.col(KEY).alias("feature_key"), "rate"
-    )
-    veh = vehicle_action_rates(enriched, batch_keys).select(
-        *cols, F.lit("vehicle").alias("block"), F.col("vehicle").alias("feature_key"), "rate"
-    )
-    brand = brand_action_rates(enriched, batch_keys).select(
-        *cols, F.lit("brand").alias("block"), F.col("brand").alias("feature_key"), "rate"
-    )
-    return src.unionByName(veh).unionByName(brand)
-
-
 BLOCKS = BLOCK_ORDER
