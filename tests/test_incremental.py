@@ -52,3 +52,17 @@ def test_rerunning_a_day_changes_nothing(spark):
     b = sorted((r["session_id"], r["last_batch_date"]) for r in again.collect())
     assert a == b
     assert isinstance(days[0], dt.date)
+
+
+def test_daily_features_equal_single_day_runs(spark):
+    from clickpath.operators.features import build_features
+
+    sessions, hits, days = _first_days(spark, 3)
+    daily = build_features(sessions, hits, batch_keys=["batch_date"])
+    got = sorted((str(r["batch_date"]), r["session_id"], r["is_action"], tuple(sorted(r["features"].items())))
+                 for r in daily.collect())
+    want = []
+    for day in sorted({r[0] for r in sessions.select("batch_date").distinct().collect()}):
+        one = build_features(sessions.where(F.col("batch_date") == day), hits.where(F.col("batch_date") == day))
+        want += [(str(day), r["session_id"], r["is_action"], tuple(sorted(r["features"].items()))) for r in one.collect()]
+    assert got == sorted(want)
