@@ -94,15 +94,19 @@ GROUP BY t.tag
 
 
 def resolve_utm_keys(hits: DataFrame, tags: Sequence[str] = UTM_TAGS) -> DataFrame:
-    """For each tag, the sorted distinct query keys of the batch that begin with it."""
+    """For each tag, the sorted distinct query keys of the batch that begin with it.
+
+    Each distinct key is paired with the tags it starts with by filtering the literal tag list
+    (no join on a prefix condition); keys are then grouped per tag.
+    """
     spark = hits.sparkSession
     keys = distinct_query_keys(hits).select("query_key")
-    tag_df = spark.createDataFrame([(t,) for t in tags], "tag string")
-    # The tag list is a handful of literals, so it is the side that is broadcast.
-    matched = keys.join(F.broadcast(tag_df), F.startswith(F.col("query_key"), F.col("tag")))
+    tag_list = F.array(*[F.lit(t) for t in tags])
+    matched = keys.select("query_key", F.explode(F.filter(tag_list, lambda t: F.startswith(F.col("query_key"), t))).alias("tag"))
     found = matched.groupBy("tag").agg(F.array_sort(F.collect_set("query_key")).alias("keys"))
+    tag_df = spark.createDataFrame([(t,) for t in tags], "tag string")
     return (
-        tag_df.join(found, "tag", "left")
+        tag_df.join(F.broadcast(found), "tag", "left")
         .select("tag", F.coalesce("keys", F.array().cast("array<string>")).alias("keys"))
     )
 
