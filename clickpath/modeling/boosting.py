@@ -5,7 +5,7 @@ per vocabulary key read from the session's feature map (0 when absent). The feat
 live in the saved ``PipelineModel``, so scoring a batch only needs its feature table: keys the
 model does not know are ignored and keys the batch lacks read as 0.
 
-Training follows the reference recipe: fit on the train part with all rounds, take the round
+Training: fit on the train part with all rounds, take the round
 with the lowest hold-out loss, score F1 of the model cut to that round, refit on all labelled
 rows with that many rounds and save. Boosting with full sampling is deterministic, so the model
 cut to ``k`` rounds is obtained by fitting ``k`` rounds on the same cached rows.

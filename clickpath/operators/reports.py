@@ -254,3 +254,47 @@ def attach_labels_to_sessions(sessions: DataFrame, hits: DataFrame, settings: Se
     """Distinct session ids of the export with their label (null without hits)."""
     labels = session_label(enrich_hits(hits, settings, keep=["session_id"]))
     return attach_label(sessions, labels)
+
+
+# Event categories of the funnel steps before a conversion, in order.
+FUNNEL_STEPS = ("listing", "card")
+
+SESSION_FUNNEL_SQL = f"""
+WITH h AS (
+  SELECT session_id,
+         max(CASE WHEN event_category = 'listing' THEN 1 ELSE 0 END) AS listing,
+         max(CASE WHEN event_category = 'card' THEN 1 ELSE 0 END) AS card,
+         max(is_action) AS converted
+  FROM ({ENRICHED_HITS_SQL}) GROUP BY session_id)
+SELECT coalesce(s.utm_medium, '(none)') AS utm_medium, count(*)::BIGINT AS n_sessions,
+       count(*) FILTER (WHERE h.listing = 1)::BIGINT AS n_listing,
+       count(*) FILTER (WHERE h.card = 1)::BIGINT AS n_card,
+       count(*) FILTER (WHERE h.converted = 1)::BIGINT AS n_converted,
+       CASE WHEN count(*) FILTER (WHERE h.card = 1) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE h.card = 1 AND h.converted = 1))::DOUBLE / count(*) FILTER (WHERE h.card = 1)
+       END AS card_conversion_rate
+FROM ({DEDUPED_SESSIONS_SQL}) s LEFT JOIN h USING (session_id)
+GROUP BY 1
+"""
+
+
+def session_funnel(sessions: DataFrame, hits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per session utm_medium: sessions, those that viewed a listing, opened a car card and converted.
+
+    ``card_conversion_rate`` is the share of card-opening sessions that converted.
+    """
+    enriched = enrich_hits(hits, settings, keep=["session_id", "event_category"])
+    steps = [F.max((F.col("event_category") == F.lit(s)).cast("int")).alias(s) for s in FUNNEL_STEPS]
+    per_session = enriched.groupBy("session_id").agg(*steps, F.max("is_action").alias("converted"))
+    s = dedupe_sessions(sessions).join(per_session, "session_id", "left")
+    medium = F.coalesce(F.col("utm_medium"), F.lit(settings.fill_value)).alias("utm_medium")
+    card, conv = F.col("card") == 1, F.col("converted") == 1
+    out = s.groupBy(medium).agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count(F.when(F.col("listing") == 1, 1)).alias("n_listing"),
+        F.count(F.when(card, 1)).alias("n_card"),
+        F.count(F.when(conv, 1)).alias("n_converted"),
+        F.count(F.when(card & conv, 1)).alias("_card_conv"),
+    )
+    rate = F.when(F.col("n_card") > 0, F.col("_card_conv") / F.col("n_card")).cast("double")
+    return out.withColumn("card_conversion_rate", rate).drop("_card_conv")

@@ -63,3 +63,16 @@ def approx_top_pages(hits: DataFrame, share: float = 0.00075) -> DataFrame:
     """
     total = hits.count()
     return page_counts(hits).where(F.col("approx_hits") > F.lit(share * total))
+
+
+def weekly_sessions_by_source(hits: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct sessions per URL source and week (Monday start), merged from daily sketches.
+
+    The daily sketches are the only input of the merge, so a week costs seven small sketches
+    per source, however many hits it had.
+    """
+    daily = daily_source_sketches(hits, lg_k).withColumn("week", F.date_trunc("week", "hit_date").cast("date"))
+    merged = daily.groupBy("week", "url_source").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(
+        "week", "url_source", F.round(F.hll_sketch_estimate("sketch")).cast("bigint").alias("approx_sessions")
+    )

@@ -127,3 +127,7 @@ def approx_hit_time_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_pages_job(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_top_pages(Tables(spark, root).ga_hits)
+
+
+def weekly_sessions_by_source_job(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.weekly_sessions_by_source(Tables(spark, root).ga_hits)

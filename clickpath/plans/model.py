@@ -16,7 +16,7 @@ from clickpath.operators import features
 from clickpath.schemas import FEATURE_LIST
 from clickpath.sources.tables import Tables
 
-# Published scores of the original model, as recorded with it.
+# F1 scores published with the earlier CatBoost model of this pipeline (train and test split).
 PUBLISHED_F1 = {"train": 0.9952606635071091, "test": 0.9411764705882353}
 
 _RUNS: dict[tuple, boosting.TrainingRun] = {}
@@ -159,7 +159,7 @@ def sweep_tree_depth_job(spark: SparkSession, root: str, depths=(2, 3, 4, 6), li
 
 
 def reproduce_published_f1_job(spark: SparkSession, root: str) -> DataFrame:
-    """The published F1 of the original model next to this pipeline's F1 with the same recipe."""
+    """The published F1 of the earlier CatBoost model next to this pipeline's F1 with the same recipe."""
     run = training_run(spark, root)
     rows = [
         ("train", PUBLISHED_F1["train"], run.f1_train, run.f1_train - PUBLISHED_F1["train"], run.n_train),

@@ -123,3 +123,8 @@ def late_hit_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def crawler_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.crawler_sessions(Tables(spark, root).ga_hits)
+
+
+def session_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.session_funnel(t.ga_sessions, t.ga_hits)

@@ -73,3 +73,16 @@ def test_top_pages_thresholds(hits):
             assert page not in got
     for page, c in got.items():
         assert abs(c - exact[page]) <= 0.0005 * n
+
+
+def test_weekly_sessions_within_error(hits):
+    got = {(r[0], r[1]): r[2] for r in sketches.weekly_sessions_by_source(hits).collect()}
+    exact_df = (
+        hits.select(F.date_trunc("week", "hit_date").cast("date").alias("w"), "session_id",
+                    extract_utm_source("hit_page_path").alias("s"))
+        .where(F.col("s").isNotNull()).groupBy("w", "s").agg(F.count_distinct("session_id").alias("n"))
+    )
+    exact = {(r[0], r[1]): r[2] for r in exact_df.collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= (3 if n < 50 else 0.06 * n)
