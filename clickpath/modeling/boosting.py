@@ -260,8 +260,15 @@ def release(prep: Prepared) -> None:
         df.unpersist()
 
 
+def memory_gb(spark: SparkSession) -> float:
+    """The driver heap in GiB as configured (local mode runs every task in the driver)."""
+    text = (spark.conf.get("spark.driver.memory", None) or spark.sparkContext.getConf().get("spark.driver.memory", "1g")).lower()
+    units = {"k": 1 / 2**20, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2**30
+
+
 def sweep(features: DataFrame, hit_features: DataFrame | None, depths, limits, params: TrainParams = TrainParams(),
-          settings: Settings = DEFAULTS, parallelism: int = 4) -> list[tuple[int, int, int, float]]:
+          settings: Settings = DEFAULTS, parallelism: int | None = None) -> list[tuple[int, int, int, float]]:
     """Hold-out F1 per (depth, round limit), with one shared split.
 
     Per depth, one fit with the largest limit gives the loss of every round, so the best round
@@ -284,6 +291,9 @@ def sweep(features: DataFrame, hit_features: DataFrame | None, depths, limits, p
             rows.append((depth, limit, rounds, cuts[rounds]))
         return rows
 
+    if parallelism is None:
+        # Concurrent fits multiply the working memory; a small heap fits the depths one by one.
+        parallelism = 4 if memory_gb(features.sparkSession) >= 4 else 1
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(depths)))) as pool:
         out = [row for rows in pool.map(one_depth, depths) for row in rows]
     release(prep)
