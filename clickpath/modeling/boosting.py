@@ -5,10 +5,9 @@ per vocabulary key read from the session's feature map (0 when absent). The feat
 live in the saved ``PipelineModel``, so scoring a batch only needs its feature table: keys the
 model does not know are ignored and keys the batch lacks read as 0.
 
-Training: fit on the train part with all rounds, take the round
-with the lowest hold-out loss, score F1 of the model cut to that round, refit on all labelled
-rows with that many rounds and save. Boosting with full sampling is deterministic, so the model
-cut to ``k`` rounds is obtained by fitting ``k`` rounds on the same cached rows.
+Training: fit on the train part with all rounds, take the round with the lowest hold-out loss,
+score F1 of the model cut to that round (from the first trees of the fitted model), refit on all
+labelled rows with that many rounds and save.
 """
 
 from __future__ import annotations
@@ -217,6 +216,36 @@ def cut_model(prep: Prepared, params: TrainParams, full, rounds: int):
     return _classifier(params, rounds).fit(prep.train_vec)
 
 
+def cut_f1(full, rows: DataFrame, rounds: list[int]) -> dict[int, float]:
+    """Positive-class F1 of the model cut to each of ``rounds`` trees, from one pass over ``rows``.
+
+    Each of the first max(rounds) trees of the fitted model adds its prediction as a column (the
+    trees are ordinary MLlib models); the margin of the model cut to k trees is the weighted sum of
+    the first k columns, and it predicts 1 exactly when that margin is positive, as the full
+    model does with all its trees.
+    """
+    top = max(rounds)
+    weights = full.treeWeights
+    scored = rows.select("label", "vector")
+    for i, tree in enumerate(full.trees[:top]):
+        scored = tree.copy().setFeaturesCol("vector").setPredictionCol(f"_tree_{i}").transform(scored)
+    aggs = []
+    for k in sorted(set(rounds)):
+        margin = sum((F.col(f"_tree_{i}") * F.lit(weights[i]) for i in range(k)), F.lit(0.0))
+        pred, label = margin > 0, F.col("label") == 1
+        aggs += [
+            F.count(F.when(pred & label, 1)).alias(f"tp_{k}"),
+            F.count(F.when(pred & ~label, 1)).alias(f"fp_{k}"),
+            F.count(F.when(~pred & label, 1)).alias(f"fn_{k}"),
+        ]
+    row = scored.agg(*aggs).collect()[0]
+    out = {}
+    for k in sorted(set(rounds)):
+        denom = 2 * row[f"tp_{k}"] + row[f"fp_{k}"] + row[f"fn_{k}"]
+        out[k] = float(2 * row[f"tp_{k}"] / denom) if denom else 0.0
+    return out
+
+
 def train(features: DataFrame, hit_features: DataFrame | None, params: TrainParams = TrainParams(),
           model_name: str = "last", settings: Settings = DEFAULTS) -> TrainingRun:
     """Split, fit with hold-out evaluation, pick the round count, score, refit on all rows."""
@@ -224,17 +253,9 @@ def train(features: DataFrame, hit_features: DataFrame | None, params: TrainPara
     n_train, n_test = prep.train_vec.count(), prep.test_vec.count()
     full, losses = hold_out_fit(prep, params)
     best_rounds, best_loss = best_round(losses)
-    from concurrent.futures import ThreadPoolExecutor
-
-    def hold_out_scores() -> tuple[float, float]:
-        cut = cut_model(prep, params, full, best_rounds)
-        return _f1(cut.transform(prep.train_vec)), _f1(cut.transform(prep.test_vec))
-
-    # The cut hold-out model and the final refit need only the round count, so they run side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        scores = pool.submit(hold_out_scores)
-        final_model = pool.submit(refit, prep, params, best_rounds, settings)
-        (f1_train, f1_test), final = scores.result(), final_model.result()
+    f1_train = cut_f1(full, prep.train_vec, [best_rounds])[best_rounds]
+    f1_test = cut_f1(full, prep.test_vec, [best_rounds])[best_rounds]
+    final = refit(prep, params, best_rounds, settings)
     release(prep)
     return TrainingRun(params, prep.feature_list, losses, best_rounds, best_loss, f1_train, f1_test, n_train,
                        n_test, prep.n_unlabelled, final, prep.split, {"hold_out_trees": full.getNumTrees})
@@ -272,7 +293,8 @@ def sweep(features: DataFrame, hit_features: DataFrame | None, depths, limits, p
     """Hold-out F1 per (depth, round limit), with one shared split.
 
     Per depth, one fit with the largest limit gives the loss of every round, so the best round
-    under each smaller limit is read from the same curve; only the cut models are refitted.
+    under each smaller limit is read from the same curve, and the F1 of every cut model comes from
+    the same fitted trees (``cut_f1``); nothing is refitted.
     Depths are fitted concurrently from driver threads, each one a separate chain of Spark jobs.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -282,18 +304,14 @@ def sweep(features: DataFrame, hit_features: DataFrame | None, depths, limits, p
     def one_depth(depth: int) -> list[tuple[int, int, int, float]]:
         p = TrainParams(params.test_size, params.seed, depth, max(limits), params.smoothing, params.use_blocks)
         full, losses = hold_out_fit(prep, p)
-        cuts: dict[int, float] = {}
-        rows = []
-        for limit in limits:
-            rounds, _ = best_round(losses, limit)
-            if rounds not in cuts:
-                cuts[rounds] = _f1(cut_model(prep, p, full, rounds).transform(prep.test_vec))
-            rows.append((depth, limit, rounds, cuts[rounds]))
-        return rows
+        best = {limit: best_round(losses, limit)[0] for limit in limits}
+        scores = cut_f1(full, prep.test_vec, list(best.values()))
+        return [(depth, limit, best[limit], scores[best[limit]]) for limit in limits]
 
     if parallelism is None:
         # Concurrent fits multiply the working memory; a small heap fits the depths one by one.
-        parallelism = 4 if memory_gb(features.sparkSession) >= 4 else 1
+        heap = memory_gb(features.sparkSession)
+        parallelism = 4 if heap >= 8 else 2 if heap >= 4 else 1
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(depths)))) as pool:
         out = [row for rows in pool.map(one_depth, depths) for row in rows]
     release(prep)

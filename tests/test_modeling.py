@@ -103,3 +103,16 @@ def test_model_learns_planted_rule_and_round_trips(spark):
     assert {p for _, p in after} <= {0, 1}
     with pytest.raises(boosting.ModelNotFound):
         boosting.load_model(spark, folder, "missing")
+
+
+def test_cut_scores_equal_refitted_cut_models(spark):
+    df = _planted(spark, 300)
+    hf = spark.createDataFrame([("s0", "vehicle", "kia/rio", 1.0)], "session_id string, block string, feature_key string, rate double")
+    params = boosting.TrainParams(rounds=6)
+    prep = boosting.prepare(df, hf, params)
+    full, _ = boosting.hold_out_fit(prep, params)
+    from_trees = boosting.cut_f1(full, prep.test_vec, [2, 4, 6])
+    for k in (2, 4, 6):
+        refitted = boosting._f1(boosting.cut_model(prep, params, full, k).transform(prep.test_vec))
+        assert from_trees[k] == pytest.approx(refitted)
+    boosting.release(prep)
