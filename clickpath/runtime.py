@@ -67,11 +67,13 @@ def local_path(path: str) -> str | None:
 
 
 def materialize(df):
-    """Writes ``df`` once to the shared checkpoint folder and returns a frame reading it.
+    """Writes ``df`` once as Parquet under the shared checkpoint folder and returns a frame reading it.
 
     Used where one aggregate feeds several branches of a plan: the branches read the written
     result instead of recomputing it from the source, and the lineage is cut, so a lost executor
-    costs a re-read, not a recomputation from raw input.
+    costs a re-read, not a recomputation from raw input. Parquet keeps the copy columnar.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
