@@ -86,10 +86,20 @@ def feature_stages(feature_list: list[tuple], categoricals=CATEGORICALS, smoothi
     return [*encoder_stages(categoricals, smoothing), *assembly_stages(feature_list, categoricals)]
 
 
-def _compact(df: DataFrame) -> DataFrame:
-    """Merges the fold parts' partitions (no shuffle) so every boosting round runs fewer tasks."""
-    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def _compact(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Merges partitions (no shuffle) so that each boosting round runs as few tasks as the data needs.
+
+    Every round is several small jobs over the cached rows, so tasks beyond about one per
+    ``ROWS_PER_TRAINING_PARTITION`` rows only add scheduling latency; the count never exceeds the
+    shuffle partitions, so large inputs keep the cluster's parallelism.
+    """
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows is not None:
+        cap = max(1, min(cap, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+    return df.coalesce(cap) if df.rdd.getNumPartitions() > cap else df
 
 
 def out_of_fold_encode(rows: DataFrame, categoricals=CATEGORICALS, smoothing: float = 1.0, folds: int = 5,
@@ -189,8 +199,9 @@ def prepare(features: DataFrame, hit_features: DataFrame | None, params: TrainPa
     assemble = Pipeline(stages=assembly_stages(flist, cats)).fit(train_rows.limit(0))
     train_enc = out_of_fold_encode(train_rows, cats, params.smoothing, seed=params.seed)
     vec = ["session_id", "label", "weight", "vector"]
-    train_vec = _compact(assemble.transform(train_enc).select(*vec)).cache()
-    test_vec = assemble.transform(encoder.transform(test_rows)).select(*vec).cache()
+    n_rows = train_rows.count()
+    train_vec = _compact(assemble.transform(train_enc).select(*vec), n_rows).cache()
+    test_vec = _compact(assemble.transform(encoder.transform(test_rows)).select(*vec), n_rows).cache()
     return Prepared(flist, labelled, parts, train_vec, test_vec, n_unlabelled, train_rows)
 
 
@@ -268,7 +279,7 @@ def refit(prep: Prepared, params: TrainParams, rounds: int, settings: Settings =
     encoder = Pipeline(stages=encoder_stages(cats, params.smoothing)).fit(everything)
     assemble = Pipeline(stages=assembly_stages(prep.feature_list, cats)).fit(everything.limit(0))
     rows = assemble.transform(out_of_fold_encode(everything, cats, params.smoothing, seed=params.seed))
-    vectors = _compact(rows.select("label", "weight", "vector")).cache()
+    vectors = _compact(rows.select("label", "weight", "vector"), prep.labelled.count()).cache()
     trees = _classifier(params, rounds).fit(vectors)
     vectors.unpersist()
     everything.unpersist()
