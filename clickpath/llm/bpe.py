@@ -196,14 +196,14 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.mapInArrow(encode, schema)
 
 
-def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Per document the number of tokens and digests of its ids and of its decoded text."""
-    return encode_documents(spark, read_table(spark, root, "documents"), root)
-
-
-def encode_documents(spark: SparkSession, docs: DataFrame, root: str, folder: str | None = None) -> DataFrame:
-    """The same for given documents; the tokenizer file lies in ``folder`` or in TOKENIZER_DIR."""
-    vocabulary = read_vocabulary(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """``encode_texts`` plus ``n_tokens`` and digests; the tokenizer file lies in ``folder`` or in TOKENIZER_DIR."""
+    vocabulary = read_vocabulary(docs.sparkSession, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
     return encode_texts(docs, vocabulary).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "token_ids")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document the number of tokens and digests of its ids and of its decoded text."""
+    return encode_documents(read_table(spark, root, "documents")).drop("token_ids")

@@ -123,6 +123,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(shorten, docs.select("*").schema.add("n_words", "long").add("removed_words", "long"))
 
 
+def keep_new_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with shortened texts and true ``n_chars``; rows that lose their whole text are left out."""
+    shortened = remove_repeated_passages(docs).where("removed_words = 0 or length(text) > 0")
+    if "n_chars" in docs.columns:
+        shortened = shortened.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return shortened.select(*docs.columns)
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document's id, its text without repeated passages, and its words before and removed."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
