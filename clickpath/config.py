@@ -75,8 +75,6 @@ class Settings:
     # A source survives when its rounded mass over the batch is strictly above this.
     rare_source_mass: float = 1.0
     mass_round_digits: int = 9
-    # Largest feature vocabulary turned into model columns; a larger one is an error.
-    max_vocabulary: int = 10_000
 
 
 DEFAULTS = Settings()

@@ -1,9 +1,10 @@
 """Conversion model: class-weighted gradient-boosted trees on session features (Spark MLlib).
 
-Inputs are ``visit_number``, the 13 categoricals encoded by target statistics, and one column
-per vocabulary key read from the session's feature map (0 when absent). The feature stages
-live in the saved ``PipelineModel``, so scoring a batch only needs its feature table: keys the
-model does not know are ignored and keys the batch lacks read as 0.
+Inputs are ``visit_number``, the 13 categoricals encoded by target statistics, and one position
+per vocabulary key, read from the session's feature map (0 when absent). A model's dictionary is a
+table: it gives every feature key its position and every categorical value its label counts.
+Feature tables meet it in a join, so neither keys nor values ever pass through the driver. Keys the
+model does not know are ignored and keys a batch lacks read as 0.
 
 Training: fit on the train part with all rounds, take the round with the lowest hold-out loss,
 score F1 of the model cut to that round (from the first trees of the fitted model), refit on all
@@ -14,20 +15,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.config import CATEGORICALS, DEFAULTS, Settings
 from clickpath.modeling.split import stratified_split, with_class_weights
-from clickpath.operators.features import collect_keys
+from clickpath.operators.features import block_prefix, feature_vocabulary
+from clickpath.runtime import materialize
 from clickpath.schemas import FEATURE_LIST
 
-BLOCKS = ("source", "vehicle", "brand")
+FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -40,91 +41,87 @@ class TrainParams:
     use_blocks: bool = True
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+@dataclass(frozen=True)
+class ConversionModel:
+    """Boosted trees with the dictionary that turns a feature table into their vectors.
+
+    ``dictionary`` is ``(key, position, seen, converted)``: a position for feature keys, label
+    counts per fold for categorical values. ``size`` is the length of a vector.
+    """
 
+    dictionary: DataFrame
+    size: int
+    prior: float
+    smoothing: float
+    trees: GBTClassificationModel | None = None
 
-def feature_list_rows(vocab: list[tuple[str, str, str, int]], model_name: str,
-                      categoricals=CATEGORICALS) -> list[tuple]:
+
+def feature_list(hit_features: DataFrame | None, spark: SparkSession, model_name: str = "last",
+                 categoricals=CATEGORICALS) -> DataFrame:
     """The saved feature list: visit_number and the categoricals, then the vocabulary in order."""
-    rows = [(model_name, 0, "visit_number", "session", "visit_number")]
-    rows += [(model_name, i + 1, c, "session", c) for i, c in enumerate(categoricals)]
-    for block, raw_key, name, position in sorted(vocab, key=lambda v: v[3]):
-        rows.append((model_name, position, name, block, raw_key))
-    return rows
-
-
-def encoder_stages(categoricals=CATEGORICALS, smoothing: float = 1.0) -> list:
-    """Categorical value -> index -> smoothed conversion rate of the value (unseen: the prior)."""
-    idx = [f"_idx_{i}" for i in range(len(categoricals))]
-    enc = [f"_enc_{i}" for i in range(len(categoricals))]
-    return [
-        StringIndexer(inputCols=list(categoricals), outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        TargetEncoder(inputCols=idx, outputCols=enc, labelCol="label", targetType="binary",
-                      handleInvalid="keep", smoothing=smoothing),
-    ]
-
-
-def assembly_stages(feature_list: list[tuple], categoricals=CATEGORICALS) -> list:
-    """Encoded categoricals, visit_number and one map lookup per vocabulary key, as one vector."""
-    enc = [f"_enc_{i}" for i in range(len(categoricals))]
-    keyed = [r for r in feature_list if r[3] in BLOCKS]
-    prefix = {"source": "src__", "vehicle": "car__", "brand": "brand__"}
-    lookups = [
-        f"coalesce(features[{_sql_text(prefix[block] + raw_key)}], 0D) AS _f_{pos}"
-        for (_, pos, _, block, raw_key) in keyed
-    ]
-    # Adding 0.0 drops the encoder's nominal metadata so the trees treat encodings as numbers.
-    numeric = [f"{e} + 0D AS {e}_n" for e in enc]
-    select = ", ".join(["*", "CAST(visit_number AS DOUBLE) AS _visit_number", *numeric, *lookups])
-    inputs = ["_visit_number", *[f"{e}_n" for e in enc], *[f"_f_{r[1]}" for r in keyed]]
-    return [SQLTransformer(statement=f"SELECT {select} FROM __THIS__"), VectorAssembler(inputCols=inputs, outputCol="vector")]
-
-
-def feature_stages(feature_list: list[tuple], categoricals=CATEGORICALS, smoothing: float = 1.0) -> list:
-    """Pipeline stages that turn a feature table into the ``vector`` column the trees read."""
-    return [*encoder_stages(categoricals, smoothing), *assembly_stages(feature_list, categoricals)]
-
-
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
-def _compact(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Merges partitions (no shuffle) so that each boosting round runs as few tasks as the data needs.
-
-    Every round is several small jobs over the cached rows, so tasks beyond about one per
-    ``ROWS_PER_TRAINING_PARTITION`` rows only add scheduling latency; the count never exceeds the
-    shuffle partitions, so large inputs keep the cluster's parallelism.
-    """
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if rows is not None:
-        cap = max(1, min(cap, -(-rows // ROWS_PER_TRAINING_PARTITION)))
-    return df.coalesce(cap) if df.rdd.getNumPartitions() > cap else df
+    own = [(model_name, i, c, "session", c) for i, c in enumerate(("visit_number", *categoricals))]
+    rows = spark.createDataFrame(own, FEATURE_LIST)
+    if hit_features is None:
+        return rows
+    return rows.union(feature_vocabulary(hit_features, len(own)).select(
+        F.lit(model_name), "position", "feature_name", "block", "raw_key"))
+
 
+def _fold(seed: int):
+    return F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), F.col("session_id")), F.lit(FOLDS)).cast("int")
 
-def out_of_fold_encode(rows: DataFrame, categoricals=CATEGORICALS, smoothing: float = 1.0, folds: int = 5,
-                       seed: int = 42) -> DataFrame:
-    """Encodes each row with statistics fitted on the other folds only.
 
-    A row's own label never enters its encoding, so a rare value cannot memorise the labels of
-    the rows that carry it (the leak that ordered target statistics also avoid).
+def _categorical_entries(categoricals) -> list:
+    return [F.struct(F.concat(F.lit(f"{c}="), F.coalesce(c, F.lit(""))).alias("key"), F.lit(i + 1).alias("own_position"),
+                     F.lit(None).cast("double").alias("rate")) for i, c in enumerate(categoricals)]
+
+
+def fit_dictionary(rows: DataFrame, features: DataFrame, params: TrainParams, categoricals=CATEGORICALS) -> ConversionModel:
+    """Counts labels per categorical value and fold in one aggregate, beside the keys of ``features``."""
+    entries = rows.select("label", _fold(params.seed).alias("fold"), F.inline(F.array(*_categorical_entries(categoricals))))
+    per_fold = lambda value: F.array(*[F.sum(F.when(F.col("fold") == k, value).otherwise(0.0)) for k in range(FOLDS)])
+    values = entries.groupBy("key").agg(per_fold(F.lit(1.0)).alias("seen"), per_fold(F.col("label")).alias("converted"))
+    empty = F.lit(None).cast("array<double>")
+    keys = features.where(F.col("block") != "session").select(
+        F.concat(block_prefix("block"), F.col("raw_key")).alias("key"), F.col("feature_index").alias("position"),
+        empty.alias("seen"), empty.alias("converted"))
+    dictionary = materialize(values.withColumn("position", F.lit(None).cast("int")).unionByName(keys))
+    prior = rows.agg(F.avg("label")).first()[0] or 0.0
+    return ConversionModel(dictionary, features.count(), float(prior), params.smoothing)
+
+
+def vectors(features: DataFrame, model: ConversionModel, keep, categoricals=CATEGORICALS, unseen_seed: int | None = None) -> DataFrame:
+    """``keep`` columns and the ``vector`` of every row of ``features``; ``keep`` identifies a row.
+
+    A categorical becomes the smoothed conversion rate of its value; an unknown value takes the
+    prior. With ``unseen_seed``, counts of the row's own fold are left out, so a training row's
+    label never enters its own encoding and a rare value cannot memorise labels.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    rates = F.transform(F.map_entries("features"), lambda e: F.struct(
+        e["key"].alias("key"), F.lit(None).cast("int").alias("own_position"), e["value"].alias("rate")))
+    own_fold = F.lit(None).cast("int") if unseen_seed is None else _fold(unseen_seed)
+    entries = features.select(*keep, F.col("visit_number").cast("double").alias("visit_number"), own_fold.alias("own_fold"),
+                              F.inline(F.concat(F.array(*_categorical_entries(categoricals)), rates)))
 
-    fold = F.pmod(F.xxhash64(F.lit(f"fold:{seed}"), F.col("session_id")), F.lit(folds))
-    tagged = rows.withColumn("_fold", fold)
+    def others(column: str):
+        total = F.aggregate(column, F.lit(0.0), lambda t, x: t + x)
+        return F.coalesce(total - F.coalesce(F.get(column, F.col("own_fold")), F.lit(0.0)), F.lit(0.0))
 
-    def encode(f: int) -> DataFrame:
-        model = Pipeline(stages=encoder_stages(categoricals, smoothing)).fit(tagged.where(F.col("_fold") != f))
-        return model.transform(tagged.where(F.col("_fold") == f))
+    encoded = (others("converted") + model.smoothing * model.prior) / F.greatest(others("seen") + model.smoothing, F.lit(1e-9))
+    at = F.coalesce("own_position", "position")
+    placed = entries.join(model.dictionary, "key", "left").where(at.isNotNull()).select(
+        *keep, "visit_number", at.alias("at"), F.when(F.col("own_position").isNotNull(), encoded).otherwise(F.col("rate")).alias("value"))
+    by_position = placed.groupBy(*keep, "visit_number").agg(F.map_from_entries(F.collect_list(F.struct("at", "value"))).alias("values"))
+    value_at = lambda i: F.when(i == 0, F.coalesce("visit_number", F.lit(0.0))).otherwise(
+        F.coalesce(F.try_element_at("values", i), F.lit(0.0)))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(model.size - 1)), value_at)
+    return by_position.select(*keep, array_to_vector(dense).alias("vector"))
 
-    # The fold encoders are independent small aggregations; they are fitted concurrently.
-    with ThreadPoolExecutor(max_workers=folds) as pool:
-        parts = list(pool.map(encode, range(folds)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.drop("_fold")
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Training rows over every core: each boosting round reads all of them again."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def _classifier(params: TrainParams, rounds: int) -> GBTClassifier:
@@ -147,7 +144,7 @@ def _f1(scored: DataFrame) -> float:
 @dataclass
 class TrainingRun:
     params: TrainParams
-    feature_list: list[tuple]
+    feature_list: DataFrame
     losses: list[tuple[int, float, float]]
     best_rounds: int
     best_test_loss: float
@@ -156,53 +153,42 @@ class TrainingRun:
     n_train: int
     n_test: int
     n_unlabelled: int
-    model: PipelineModel
+    model: ConversionModel
     split: DataFrame
     extra: dict = field(default_factory=dict)
 
 
-def batch_vocabulary(hit_features: DataFrame, settings: Settings = DEFAULTS) -> list[tuple[str, str, str, int]]:
-    from clickpath.operators.features import feature_vocabulary
-
-    rows = collect_keys(feature_vocabulary(hit_features), ["block", "raw_key", "feature_name", "position"],
-                        settings.max_vocabulary)
-    return [tuple(r) for r in rows]
-
-
 @dataclass
 class Prepared:
-    feature_list: list[tuple]
+    feature_list: DataFrame
     labelled: DataFrame
     split: DataFrame
     train_vec: DataFrame
     test_vec: DataFrame
     n_unlabelled: int
-    train_rows: DataFrame
+
+
+ROW = ("session_id", "label", "weight")
 
 
 def prepare(features: DataFrame, hit_features: DataFrame | None, params: TrainParams, model_name: str = "last",
             settings: Settings = DEFAULTS) -> Prepared:
-    """Vocabulary, labelled rows, the split, and cached train/test vectors for the trees.
+    """Feature list, labelled rows, the split, and cached train/test vectors for the trees.
 
-    Encoders are fitted on the train part only; the assembled rows are cached because every
+    Categorical values are counted on the train part only; vectors are cached because every
     boosting round reads them again.
     """
-    vocab = batch_vocabulary(hit_features, settings) if (params.use_blocks and hit_features is not None) else []
-    flist = feature_list_rows(vocab, model_name, settings.categoricals)
+    cats = settings.categoricals
+    flist = materialize(feature_list(hit_features if params.use_blocks else None, features.sparkSession, model_name, cats))
     labelled = features.where(F.col("is_action").isNotNull()).withColumn("label", F.col("is_action").cast("double"))
     n_unlabelled = features.where(F.col("is_action").isNull()).select("session_id").distinct().count()
-    parts = stratified_split(labelled, params.test_size, params.seed).cache()
-    train_rows = with_class_weights(parts.where(F.col("split") == "train")).cache()
+    parts = materialize(stratified_split(labelled, params.test_size, params.seed))
+    train_rows = with_class_weights(parts.where(F.col("split") == "train"))
     test_rows = with_class_weights(parts.where(F.col("split") == "test"))
-    cats = settings.categoricals
-    encoder = Pipeline(stages=encoder_stages(cats, params.smoothing)).fit(train_rows)
-    assemble = Pipeline(stages=assembly_stages(flist, cats)).fit(train_rows.limit(0))
-    train_enc = out_of_fold_encode(train_rows, cats, params.smoothing, seed=params.seed)
-    vec = ["session_id", "label", "weight", "vector"]
-    n_rows = train_rows.count()
-    train_vec = _compact(assemble.transform(train_enc).select(*vec), n_rows).cache()
-    test_vec = _compact(assemble.transform(encoder.transform(test_rows)).select(*vec), n_rows).cache()
-    return Prepared(flist, labelled, parts, train_vec, test_vec, n_unlabelled, train_rows)
+    encoder = fit_dictionary(train_rows, flist, params, cats)
+    train_vec = _spread(vectors(train_rows, encoder, ROW, cats, unseen_seed=params.seed)).cache()
+    test_vec = _spread(vectors(test_rows, encoder, ROW, cats)).cache()
+    return Prepared(flist, labelled, parts, train_vec, test_vec, n_unlabelled)
 
 
 def hold_out_fit(prep: Prepared, params: TrainParams):
@@ -272,41 +258,30 @@ def train(features: DataFrame, hit_features: DataFrame | None, params: TrainPara
                        n_test, prep.n_unlabelled, final, prep.split, {"hold_out_trees": full.getNumTrees})
 
 
-def refit(prep: Prepared, params: TrainParams, rounds: int, settings: Settings = DEFAULTS) -> PipelineModel:
-    """The final model: encoders fitted on all labelled rows, trees on their out-of-fold encodings."""
-    cats = settings.categoricals
-    everything = with_class_weights(prep.labelled).cache()
-    encoder = Pipeline(stages=encoder_stages(cats, params.smoothing)).fit(everything)
-    assemble = Pipeline(stages=assembly_stages(prep.feature_list, cats)).fit(everything.limit(0))
-    rows = assemble.transform(out_of_fold_encode(everything, cats, params.smoothing, seed=params.seed))
-    vectors = _compact(rows.select("label", "weight", "vector"), prep.labelled.count()).cache()
-    trees = _classifier(params, rounds).fit(vectors)
-    vectors.unpersist()
-    everything.unpersist()
-    return PipelineModel(stages=[*encoder.stages, *assemble.stages, trees])
+def refit(prep: Prepared, params: TrainParams, rounds: int, settings: Settings = DEFAULTS) -> ConversionModel:
+    """The final model: values counted on all labelled rows, trees on their out-of-fold encodings."""
+    everything = with_class_weights(prep.labelled)
+    model = fit_dictionary(everything, prep.feature_list, params, settings.categoricals)
+    rows = _spread(vectors(everything, model, ROW, settings.categoricals, unseen_seed=params.seed)).cache()
+    trees = _classifier(params, rounds).fit(rows)
+    rows.unpersist()
+    return replace(model, trees=trees)
 
 
 def release(prep: Prepared) -> None:
     """Drops the cached training rows of a finished run."""
-    for df in (prep.train_vec, prep.test_vec, prep.train_rows, prep.split):
+    for df in (prep.train_vec, prep.test_vec):
         df.unpersist()
 
 
-def memory_gb(spark: SparkSession) -> float:
-    """The driver heap in GiB as configured (local mode runs every task in the driver)."""
-    text = (spark.conf.get("spark.driver.memory", None) or spark.sparkContext.getConf().get("spark.driver.memory", "1g")).lower()
-    units = {"k": 1 / 2**20, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 2**30
-
-
 def sweep(features: DataFrame, hit_features: DataFrame | None, depths, limits, params: TrainParams = TrainParams(),
-          settings: Settings = DEFAULTS, parallelism: int | None = None) -> list[tuple[int, int, int, float]]:
+          settings: Settings = DEFAULTS, parallelism: int = 2) -> list[tuple[int, int, int, float]]:
     """Hold-out F1 per (depth, round limit), with one shared split.
 
     Per depth, one fit with the largest limit gives the loss of every round, so the best round
     under each smaller limit is read from the same curve, and the F1 of every cut model comes from
     the same fitted trees (``cut_f1``); nothing is refitted.
-    Depths are fitted concurrently from driver threads, each one a separate chain of Spark jobs.
+    ``parallelism`` depths are fitted at once from driver threads, each a separate chain of Spark jobs.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -319,19 +294,15 @@ def sweep(features: DataFrame, hit_features: DataFrame | None, depths, limits, p
         scores = cut_f1(full, prep.test_vec, list(best.values()))
         return [(depth, limit, best[limit], scores[best[limit]]) for limit in limits]
 
-    if parallelism is None:
-        # Concurrent fits multiply the working memory; a small heap fits the depths one by one.
-        heap = memory_gb(features.sparkSession)
-        parallelism = 4 if heap >= 8 else 2 if heap >= 4 else 1
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(depths)))) as pool:
         out = [row for rows in pool.map(one_depth, depths) for row in rows]
     release(prep)
     return out
 
 
-def score(model: PipelineModel, features: DataFrame, keep=()) -> DataFrame:
+def score(model: ConversionModel, features: DataFrame, keep=()) -> DataFrame:
     """0/1 prediction per session; extra columns such as ``is_action`` are ignored."""
-    scored = model.transform(features.withColumn("label", F.lit(0.0)))
+    scored = model.trees.transform(vectors(features, model, [*keep, "session_id"]))
     return scored.select(*keep, "session_id", F.col("prediction").cast("int").alias("prediction"))
 
 
@@ -370,10 +341,11 @@ def save_model(spark: SparkSession, run: TrainingRun, folder: str, model_name: s
     base = f"{folder.rstrip('/')}/{model_name}"
     version = f"v-{uuid.uuid4().hex}"
     target = f"{base}/{version}"
-    run.model.write().overwrite().save(f"{target}/pipeline")
-    rows = [(model_name, *r[1:]) for r in run.feature_list]
-    spark.createDataFrame(rows, FEATURE_LIST).coalesce(1).write.parquet(f"{target}/features")
-    scores = {"f1_train": run.f1_train, "f1_test": run.f1_test, "best_rounds": run.best_rounds}
+    run.model.trees.write().overwrite().save(f"{target}/trees")
+    run.model.dictionary.write.parquet(f"{target}/dictionary")
+    run.feature_list.withColumn("model_name", F.lit(model_name)).write.parquet(f"{target}/features")
+    scores = {"f1_train": run.f1_train, "f1_test": run.f1_test, "best_rounds": run.best_rounds,
+              "size": run.model.size, "prior": run.model.prior, "smoothing": run.model.smoothing}
     _write_text(spark, f"{target}/scores.json", json.dumps(scores))
     _write_text(spark, f"{base}/CURRENT", version)
     return target
@@ -391,10 +363,11 @@ def model_version_path(spark: SparkSession, folder: str, model_name: str = "last
     return f"{base}/{_read_text(spark, f'{base}/CURRENT').strip()}"
 
 
-def load_model(spark: SparkSession, folder: str, model_name: str = "last") -> tuple[PipelineModel, DataFrame, dict]:
-    """(pipeline model, feature list rows, scores) of a saved model; an unknown name is an error."""
+def load_model(spark: SparkSession, folder: str, model_name: str = "last") -> tuple[ConversionModel, DataFrame, dict]:
+    """(model, feature list rows, scores) of a saved model; an unknown name is an error."""
     path = model_version_path(spark, folder, model_name)
-    model = PipelineModel.load(f"{path}/pipeline")
     flist = spark.read.schema(FEATURE_LIST).parquet(f"{path}/features")
     scores = json.loads(_read_text(spark, f"{path}/scores.json"))
+    model = ConversionModel(spark.read.parquet(f"{path}/dictionary"), scores["size"], scores["prior"], scores["smoothing"],
+                            GBTClassificationModel.load(f"{path}/trees"))
     return model, flist, scores

@@ -2,10 +2,7 @@
 
 Rate blocks stay long, ``(session_id, block, feature_key, rate)``, and reach a session as one
 ``map<string, double>`` keyed ``src__<source>``, ``car__<vehicle>`` or ``brand__<brand>``; a key
-absent from the map means 0. The wide form exists only inside model pipelines, as map lookups.
-
-Dense long forms (every session times every feature) are produced by exploding a bounded,
-size-checked vocabulary next to each session row, never by a Cartesian join.
+absent from the map means 0. Only a saved model fixes a width, so only models make vectors of it.
 """
 
 from __future__ import annotations
@@ -29,10 +26,6 @@ def empty_features() -> Column:
 LABEL_BLOCK = "__label__"
 
 
-class VocabularyTooLarge(ValueError):
-    """Raised when a batch yields more feature keys than the configured limit."""
-
-
 def block_prefix(block: Column | str) -> Column:
     b = F.col(block) if isinstance(block, str) else block
     expr = F.lit(None).cast("string")
@@ -72,24 +65,21 @@ def block_rates(enriched: DataFrame, batch_keys: Sequence[str] = (), with_label:
 
 
 def prune_blocks(rates: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
-    """The four source-pruning steps applied to all blocks at once; only source keys are affected.
+    """The four source-pruning steps; rows of all other blocks pass by untouched.
 
-    Running the steps over the whole long frame keeps the plan a single chain. The rates are read
-    by each step and by its mass table (one row per (block, key), joined back as a semi join), so
-    callers pass them materialized: hits are then parsed and aggregated once.
+    The rates are read by each step and by its mass table (one row per source, joined back as a
+    semi join), so callers pass them materialized: hits are then parsed and aggregated once.
     """
-    keys = [*batch_keys, "block", "key"]
-    is_source = F.col("block") == F.lit("source")
+    keys = [*batch_keys, "key"]
 
     def keep_by_mass(frame: DataFrame, keep) -> DataFrame:
-        mass = frame.groupBy(*keys).agg(F.sum("rate").alias("mass"))
-        kept = mass.where(~is_source | keep(F.col("mass"))).select(*keys)
+        kept = frame.groupBy(*keys).agg(F.sum("rate").alias("mass")).where(keep(F.col("mass"))).select(*keys)
         return frame.join(kept, keys, "left_semi").select(*frame.columns)
 
-    active = keep_by_mass(rates, lambda m: m > 0)
+    active = keep_by_mass(rates.where(F.col("block") == "source"), lambda m: m > 0)
     canonical = F.col("key")
     for alias, target in settings.source_aliases:
-        canonical = F.when(is_source & (F.col("key") == F.lit(alias)), F.lit(target)).otherwise(canonical)
+        canonical = F.when(F.col("key") == F.lit(alias), F.lit(target)).otherwise(canonical)
     merged = (
         active.withColumn("key", canonical)
         .groupBy(*batch_keys, "session_id", "block", "key")
@@ -97,7 +87,8 @@ def prune_blocks(rates: DataFrame, settings: Settings = DEFAULTS, batch_keys: Se
     )
     digits, floor = settings.mass_round_digits, settings.rare_source_mass
     frequent = keep_by_mass(merged, lambda m: F.round(m, digits) > F.lit(floor))
-    return frequent.where(~(is_source & F.col("key").isin(list(settings.source_denylist))))
+    sources = frequent.where(~F.col("key").isin(list(settings.source_denylist)))
+    return rates.where(F.col("block") != "source").unionByName(sources)
 
 
 def hit_features(hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
@@ -228,14 +219,6 @@ def split_features_label(features: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- vocabulary
 
 
-def collect_keys(df: DataFrame, columns: Sequence[str], limit: int) -> list[tuple]:
-    """Distinct key tuples, collected only after checking there are at most ``limit``."""
-    rows = df.select(*columns).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise VocabularyTooLarge(f"more than {limit} distinct {tuple(columns)} values in the batch")
-    return [tuple(r) for r in rows]
-
-
 def _name_base(block: Column, raw_key: Column) -> Column:
     return F.concat(block_prefix(block), F.regexp_replace(F.lower(raw_key), "[^a-z0-9]", "_"))
 
@@ -330,95 +313,6 @@ def vocabulary_drift(feature_list: DataFrame, hit_features: DataFrame, model_nam
     return j.select("block", "raw_key", status.alias("status"))
 
 
-def _explode_vocabulary(rows: DataFrame, vocab: list[tuple], fields: Sequence[str]) -> DataFrame:
-    """Pairs every row with every vocabulary entry by exploding a literal array (no join)."""
-    literal = F.array(*[F.struct(*[F.lit(v).alias(f) for f, v in zip(fields, entry)]) for entry in vocab])
-    if not vocab:
-        literal = F.array().cast("array<struct<" + ",".join(f"{f}:string" for f in fields) + ">>")
-    return rows.select("*", F.inline(literal))
-
-
-DENSIFY_BLOCK_SQL = f"""
-WITH r AS (SELECT session_id, vehicle, avg(is_action)::DOUBLE AS rate FROM ({ENRICHED_HITS_SQL})
-           WHERE vehicle IS NOT NULL GROUP BY 1, 2),
-     s AS (SELECT DISTINCT session_id FROM ga_sessions),
-     v AS (SELECT DISTINCT vehicle FROM r)
-SELECT s.session_id, v.vehicle, coalesce(r.rate, 0.0) AS rate
-FROM s CROSS JOIN v LEFT JOIN r ON r.session_id = s.session_id AND r.vehicle = v.vehicle
-"""
-
-
-def densify_block(session_ids: DataFrame, block: DataFrame, key: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every session gets every key of the block, with rate 0 where it had none.
-
-    The block's keys are a bounded vocabulary (checked against ``max_vocabulary``); each session's
-    rates are gathered into one map first, so the densified rows are a lookup, not a join.
-    """
-    vocab = collect_keys(block, [key], settings.max_vocabulary)
-    per_session = block.groupBy("session_id").agg(F.map_from_entries(F.collect_list(F.struct(key, "rate"))).alias("m"))
-    ids = session_ids.select("session_id").distinct()
-    with_maps = ids.join(per_session, "session_id", "left")
-    dense = _explode_vocabulary(with_maps, vocab, [key])
-    return dense.select("session_id", key, F.coalesce(F.col("m")[F.col(key)], F.lit(0.0)).alias("rate"))
-
-
-JOIN_FEATURE_BLOCKS_SQL = f"""
-WITH f AS (SELECT session_id,
-             CASE block WHEN 'source' THEN 'src__' WHEN 'vehicle' THEN 'car__' ELSE 'brand__' END || feature_key AS feature_name,
-             rate FROM ({HIT_FEATURES_SQL})),
-     s AS (SELECT DISTINCT session_id FROM ga_sessions),
-     v AS (SELECT DISTINCT feature_name FROM f)
-SELECT s.session_id, v.feature_name, coalesce(f.rate, 0.0) AS rate
-FROM s CROSS JOIN v LEFT JOIN f ON f.session_id = s.session_id AND f.feature_name = v.feature_name
-"""
-
-
-def join_feature_blocks(session_ids: DataFrame, hit_features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Long dense form: every session times the batch vocabulary of prefixed feature names."""
-    named = hit_features.select(
-        "session_id", F.concat(block_prefix("block"), F.col("feature_key")).alias("feature_name"), "rate"
-    )
-    vocab = collect_keys(named, ["feature_name"], settings.max_vocabulary)
-    maps = named.groupBy("session_id").agg(F.map_from_entries(F.collect_list(F.struct("feature_name", "rate"))).alias("m"))
-    with_maps = session_ids.select("session_id").distinct().join(maps, "session_id", "left")
-    dense = _explode_vocabulary(with_maps, vocab, ["feature_name"])
-    return dense.select("session_id", "feature_name", F.coalesce(F.col("m")[F.col("feature_name")], F.lit(0.0)).alias("rate"))
-
-
-ALIGN_FEATURES_SQL = f"""
-WITH hf AS ({HIT_FEATURES_SQL}),
-     m AS (SELECT DISTINCT block, raw_key FROM model_features
-           WHERE model_name = 'last' AND block IN ('source', 'vehicle', 'brand')),
-     u AS (SELECT block, raw_key, bool_or(in_model) AS in_model FROM (
-             SELECT block, raw_key, true AS in_model FROM m
-             UNION ALL SELECT DISTINCT block, feature_key, false FROM hf) GROUP BY 1, 2),
-     s AS (SELECT DISTINCT session_id FROM ga_sessions)
-SELECT s.session_id, u.block, u.raw_key, coalesce(hf.rate, 0.0) AS rate, u.in_model
-FROM s CROSS JOIN u
-LEFT JOIN hf ON hf.session_id = s.session_id AND hf.block = u.block AND hf.feature_key = u.raw_key
-"""
-
-
-def align_features(features: DataFrame, feature_list: DataFrame, hit_features: DataFrame,
-                   model_name: str = "last", settings: Settings = DEFAULTS) -> DataFrame:
-    """Every session times the union of model and batch keys, rate 0 where the batch lacks it.
-
-    Rates are read from each session's feature map by key, so a model key unknown to the batch
-    costs a map lookup and nothing else.
-    """
-    m = model_keys(feature_list, model_name).withColumn("in_model", F.lit(True))
-    b = hit_features.select("block", F.col("feature_key").alias("raw_key")).distinct().withColumn("in_model", F.lit(False))
-    union = m.unionByName(b).groupBy("block", "raw_key").agg(F.max("in_model").alias("in_model"))
-    vocab = [(blk, key, "true" if flag else "false") for blk, key, flag in collect_keys(union, ["block", "raw_key", "in_model"], settings.max_vocabulary)]
-    dense = _explode_vocabulary(features.select("session_id", "features"), vocab, ["block", "raw_key", "in_model_text"])
-    key = F.concat(block_prefix("block"), F.col("raw_key"))
-    return dense.select(
-        "session_id", "block", "raw_key",
-        F.coalesce(F.col("features")[key], F.lit(0.0)).alias("rate"),
-        (F.col("in_model_text") == "true").alias("in_model"),
-    )
-
-
 SESSION_FEATURES_SQL = f"""
 SELECT s.session_id, s.client_id, s.visit_date, s.visit_time, s.visit_number,
   {", ".join(f"coalesce(s.{c}, '(none)') AS {c}" for c in CATEGORICALS)},

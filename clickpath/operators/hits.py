@@ -64,10 +64,6 @@ def enrich_hits(hits: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[s
     )
 
 
-def with_query_keys(hits: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
-    return hits.select(*keep, extract_query_keys("hit_page_path").alias("query_keys"))
-
-
 DISTINCT_QUERY_KEYS_SQL = f"""
 SELECT query_key, count(*)::BIGINT AS n_hits
 FROM (SELECT unnest(list_distinct(query_keys)) AS query_key FROM ({ENRICHED_HITS_SQL}))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickpath.functions import extract_utm_source, url_path
 
 
-def daily_source_sketches(hits: DataFrame, lg_k: int = 12) -> DataFrame:
+def daily_source_sketches(hits: DataFrame, lg_k: int = 14) -> DataFrame:
     """One HLL sketch of session ids per (hit_date, url_source); null sources skipped."""
     with_source = hits.select("hit_date", "session_id", extract_utm_source("hit_page_path").alias("url_source"))
     return (
@@ -24,7 +24,7 @@ def daily_source_sketches(hits: DataFrame, lg_k: int = 12) -> DataFrame:
     )
 
 
-def approx_distinct_sessions_by_source(hits: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_sessions_by_source(hits: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct sessions per (hit_date, url_source)."""
     sketches = daily_source_sketches(hits, lg_k)
     return sketches.select(
@@ -65,7 +65,7 @@ def approx_top_pages(hits: DataFrame, share: float = 0.00075) -> DataFrame:
     return page_counts(hits).where(F.col("approx_hits") > F.lit(share * total))
 
 
-def weekly_sessions_by_source(hits: DataFrame, lg_k: int = 12) -> DataFrame:
+def weekly_sessions_by_source(hits: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct sessions per URL source and week (Monday start), merged from daily sketches.
 
     The daily sketches are the only input of the merge, so a week costs seven small sketches

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clickpath import runtime
 from clickpath.config import DEFAULTS, Settings
-from clickpath.operators.features import block_prefix, build_features, collect_keys, empty_features
+from clickpath.operators.features import block_prefix, build_features, empty_features
 from clickpath.operators.hits import enrich_hits
 from clickpath.sources import prediction_log
 from clickpath.sources.tables import Tables
@@ -49,9 +49,11 @@ def source_masses_by_day(enriched: DataFrame, days: DataFrame, settings: Setting
     changes = trail.withColumn("delta", F.col("rate") - prev).groupBy("url_source", "batch_date").agg(
         F.sum("delta").alias("delta")
     )
-    keys = collect_keys(changes, ["url_source"], settings.max_vocabulary)
-    literal = F.array(*[F.lit(k[0]) for k in keys]) if keys else F.array().cast("array<string>")
-    grid = days.select(F.col("batch_date").alias("day")).distinct().select("day", F.explode(literal).alias("url_source"))
+    # Every source gets a row per export day; the days of the calendar bound the rows of a source.
+    span = days.agg(F.min("batch_date"), F.max("batch_date")).first()
+    every = F.explode(F.sequence(F.lit(span[0]).cast("date"), F.lit(span[1]).cast("date")))
+    grid = changes.select("url_source").distinct().select("url_source", every.alias("day")).join(
+        days.select(F.col("batch_date").alias("day")).distinct(), "day", "left_semi")
     dense = grid.join(
         changes.withColumnRenamed("batch_date", "day"), ["day", "url_source"], "left"
     ).fillna({"delta": 0.0})

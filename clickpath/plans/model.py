@@ -10,31 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath import runtime
-from clickpath.config import CATEGORICALS
 from clickpath.modeling import boosting, encoding, split
-from clickpath.operators import features
+from clickpath.operators import features, reports
 from clickpath.schemas import FEATURE_LIST
 from clickpath.sources.tables import Tables
 
-# F1 scores published with the earlier CatBoost model of this pipeline (train and test split).
-PUBLISHED_F1 = {"train": 0.9952606635071091, "test": 0.9411764705882353}
-
 _RUNS: dict[tuple, boosting.TrainingRun] = {}
 
 
-def batch_features(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def batch_features(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    hf = features.hit_features(t.ga_hits)
-    return features.build_features(t.ga_sessions, t.ga_hits), hf
+    return features.build_features(t.ga_sessions, t.ga_hits)
+
+
+def batch_labels(spark: SparkSession, root: str) -> DataFrame:
+    """``(session_id, is_action)`` without building any features."""
+    t = Tables(spark, root)
+    return reports.attach_labels_to_sessions(t.ga_sessions, t.ga_hits)
 
 
 def training_run(spark: SparkSession, root: str, params: boosting.TrainParams = boosting.TrainParams()) -> boosting.TrainingRun:
     key = (id(spark), spark.sparkContext.applicationId, root, params)
     if key not in _RUNS:
         runtime.checkpoint_root(spark)
-        built, hf = batch_features(spark, root)
-        built = built.persist()
-        _RUNS[key] = boosting.train(built, hf if params.use_blocks else None, params)
+        built = batch_features(spark, root).persist()
+        hf = features.hit_features(Tables(spark, root).ga_hits) if params.use_blocks else None
+        _RUNS[key] = boosting.train(built, hf, params)
         built.unpersist()
     return _RUNS[key]
 
@@ -50,24 +51,22 @@ def saved_model_folder(spark: SparkSession, root: str, params: boosting.TrainPar
 
 
 def stratified_split_job(spark: SparkSession, root: str) -> DataFrame:
-    built, _ = batch_features(spark, root)
-    return split.stratified_split(built.select("session_id", "is_action")).select("session_id", "is_action", "split")
+    return split.stratified_split(batch_labels(spark, root)).select("session_id", "is_action", "split")
 
 
 def balanced_class_weights_job(spark: SparkSession, root: str) -> DataFrame:
-    built, _ = batch_features(spark, root)
-    return split.balanced_class_weights(built)
+    return split.balanced_class_weights(batch_labels(spark, root))
 
 
 def encode_categoricals_job(spark: SparkSession, root: str) -> DataFrame:
-    built, _ = batch_features(spark, root)
+    built = batch_features(spark, root)
     parts = split.stratified_split(built.select("session_id", "is_action"))
     train = built.join(parts.where(F.col("split") == "train").select("session_id"), "session_id", "left_semi")
     return encoding.target_encoding(train)
 
 
 def ordered_target_statistics_job(spark: SparkSession, root: str) -> DataFrame:
-    built, _ = batch_features(spark, root)
+    built = batch_features(spark, root)
     return encoding.ordered_target_statistics(built)
 
 
@@ -83,7 +82,7 @@ def select_best_iteration_job(spark: SparkSession, root: str) -> DataFrame:
 
 def refit_full_model_job(spark: SparkSession, root: str) -> DataFrame:
     run = training_run(spark, root)
-    built, _ = batch_features(spark, root)
+    built = batch_features(spark, root)
     labelled = built.where(F.col("is_action").isNotNull())
     scored = boosting.score(run.model, labelled)
     return labelled.select("session_id", "is_action").join(scored, "session_id")
@@ -146,27 +145,13 @@ def predict_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 def score_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     """Scores the batch's feature table with the loaded model; ``is_action`` is present and ignored."""
     model, _, _ = boosting.load_model(spark, saved_model_folder(spark, root), "last")
-    built, _ = batch_features(spark, root)
+    built = batch_features(spark, root)
     return boosting.score(model, built)
 
 
 def sweep_tree_depth_job(spark: SparkSession, root: str, depths=(2, 3, 4, 6), limits=(50, 100, 200)) -> DataFrame:
-    built, hf = batch_features(spark, root)
-    built = built.persist()
+    built = batch_features(spark, root).persist()
+    hf = features.hit_features(Tables(spark, root).ga_hits)
     rows = boosting.sweep(built, hf, depths, limits)
     built.unpersist()
     return spark.createDataFrame(rows, "depth int, max_rounds int, best_rounds int, f1_test double")
-
-
-def reproduce_published_f1_job(spark: SparkSession, root: str) -> DataFrame:
-    """The published F1 of the earlier CatBoost model next to this pipeline's F1 with the same recipe."""
-    run = training_run(spark, root)
-    rows = [
-        ("train", PUBLISHED_F1["train"], run.f1_train, run.f1_train - PUBLISHED_F1["train"], run.n_train),
-        ("test", PUBLISHED_F1["test"], run.f1_test, run.f1_test - PUBLISHED_F1["test"], run.n_test),
-    ]
-    return spark.createDataFrame(rows, "split string, published_f1 double, reproduced_f1 double, difference double, n_rows bigint")
-
-
-def feature_columns() -> tuple[str, ...]:
-    return ("visit_number", *CATEGORICALS)

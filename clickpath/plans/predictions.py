@@ -65,10 +65,3 @@ def write_predictions_json_job(spark: SparkSession, root: str, out_dir: str | No
     folder = out_dir or runtime.run_folder(spark, "predictions_json")
     outputs.write_daily_json_files(spark, results, folder, folder + "__staging")
     return results
-
-
-def prediction_log_features(spark: SparkSession, root: str) -> DataFrame:
-    """Current predictions joined to the feature table, for error analysis."""
-    t = Tables(spark, root)
-    current = predictions.latest_by_id(t.prediction_log)
-    return features.build_features(t.ga_sessions, t.ga_hits).join(current, "session_id")

@@ -40,18 +40,6 @@ def attach_label_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.attach_labels_to_sessions(t.ga_sessions, t.ga_hits)
 
 
-def densify_block_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    vehicles = hits.vehicle_action_rates(hits.enrich_hits(t.ga_hits, keep=["session_id"]))
-    return features.densify_block(t.ga_sessions, vehicles, "vehicle")
-
-
-def join_feature_blocks_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    hf = features.hit_features(t.ga_hits)
-    return features.join_feature_blocks(t.ga_sessions, hf)
-
-
 def session_features_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return features.session_features(t.ga_sessions, t.ga_hits)
@@ -80,13 +68,6 @@ def daily_features_job(spark: SparkSession, root: str) -> DataFrame:
     return daily.select("batch_date", "session_id", "visit_number", "is_action", "features")
 
 
-def align_features_job(spark: SparkSession, root: str, model_name: str = "last") -> DataFrame:
-    t = Tables(spark, root)
-    hf = features.hit_features(t.ga_hits)
-    built = features.build_features(t.ga_sessions, t.ga_hits)
-    return features.align_features(built, t.model_features, hf, model_name)
-
-
 def conversion_rate_by_medium_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.conversion_rate_by_medium(t.ga_sessions, t.ga_hits)

@@ -97,7 +97,3 @@ def merge_by_session(spark: SparkSession, name: str, source: DataFrame, key: str
     kept = target.join(source.select(key), key, "left_anti")
     merged = kept.select(*cols).unionByName(source.select(*cols))
     return replace_rows(spark, name, merged)
-
-
-def empty_log(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PREDICTION_LOG)

@@ -184,11 +184,14 @@ def emit_completed_days(spark: SparkSession, stage_dir: str, out_dir: str, setti
 
 
 def run_daily_source_rates(spark: SparkSession, source: str, stage_dir: str, out_dir: str, checkpoint: str,
-                           files_per_trigger: int = 1, settings: Settings = DEFAULTS) -> DataFrame:
-    """Streams hit files; each export day's pruned source block is emitted once, when complete."""
+                           files_per_trigger: int = 1, settings: Settings = DEFAULTS, ended: bool = False) -> DataFrame:
+    """Streams hit files; each export day's pruned source block is emitted once, when complete.
+
+    The last day stays open for later files unless the caller says that the stream has ``ended``.
+    """
     stream = read_hits_stream(spark, source, files_per_trigger)
     _run(stream.writeStream.foreachBatch(daily_source_rates_sink(stage_dir, out_dir, settings)), checkpoint)
-    emit_completed_days(spark, stage_dir, out_dir, settings, final=True)
+    emit_completed_days(spark, stage_dir, out_dir, settings, final=ended)
     schema = "session_id string, url_source string, rate double, batch_date date"
     out = spark.read.schema(schema).parquet(out_dir)
     return out.select("batch_date", "session_id", "url_source", "rate")

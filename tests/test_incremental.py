@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickpath.plans import incremental
 
-from conftest import sf_dir
+from sql_rows import sf_dir
 
 
 def _first_days(spark, n_days: int):

@@ -94,7 +94,7 @@ def test_model_learns_planted_rule_and_round_trips(spark):
     folder = tempfile.mkdtemp(prefix="clickpath-model-")
     boosting.save_model(spark, run, folder, "m")
     model, flist, scores = boosting.load_model(spark, folder, "m")
-    assert model.stages[-1].getNumTrees == run.best_rounds
+    assert model.trees.getNumTrees == run.best_rounds
     names = [r["feature_name"] for r in flist.orderBy("feature_index").collect()]
     assert names[:14] == ["visit_number", *CATEGORICALS] and names[14:] == ["car__kia_rio"]
     before = sorted(map(tuple, boosting.score(run.model, df).collect()))

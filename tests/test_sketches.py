@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickpath.functions import extract_utm_source, url_path
 from clickpath.operators import sketches
 
-from conftest import sf_dir
+from sql_rows import sf_dir
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
