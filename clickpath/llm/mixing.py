@@ -63,9 +63,9 @@ def mix_schedule(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[Data
         .withColumn("slots", F.when(F.col("source_size") > 0, F.ceil(F.col("words") * F.col("blocks") / F.col("source_size"))).otherwise(0)))
     n_rows, n_slots = sizes.count(), targets.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
 
-    # The shuffled stream of each source; a chunk is a range of hashes with some thousand documents.
+    # The shuffled stream of each source; a chunk is a range of hashes with about a thousand documents.
     shuffled = (sizes.where("size > 0").withColumn("place", F.pmod(F.xxhash64("row", F.lit(5)), F.lit(PERIOD)))
-                .withColumn("chunk", F.floor(F.col("place") * (n_rows // 4096 + 1) / PERIOD)))
+                .withColumn("chunk", F.floor(F.col("place") * (n_rows // 1024 + 1) / PERIOD)))
     streamed = _running(shuffled, ["source"], "chunk", [F.col("place"), F.col("row")], F.col("size"), "start")
 
     # Even points over the slots; cells of the unit interval join them to their source's stretch.
@@ -79,7 +79,7 @@ def mix_schedule(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[Data
              .withColumn("point", (F.col("slot") % PERIOD) * GOLDEN_STEP % PERIOD / PERIOD)
              .withColumn("cell", F.floor(F.col("point") * cells)))
     drawn = (slots.join(stretch, "cell").where("point >= lower and point < upper")
-             .select("slot", "source", F.floor(F.col("slot") / 4096).alias("chunk")))
+             .select("slot", "source", F.floor(F.col("slot") / 1024).alias("chunk")))
     ranked = materialize(_running(drawn, ["source"], "chunk", [F.col("slot")], F.lit(1), "nth").select("slot", "source", "nth"))
     # Rounding leaves a source a few slots short or over: missing ones are appended, others dropped.
     drawn_slots = ranked.groupBy("source").agg(F.count("*").alias("drawn"))
