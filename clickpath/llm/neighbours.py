@@ -79,28 +79,32 @@ def assign_lists(vectors: DataFrame, centroids: np.ndarray, margin: float = 0.0,
 def scan(queries: np.ndarray, vectors: np.ndarray, best: int, certainty: float = 3.5) -> Iterator[np.ndarray]:
     """Per query the positions of vectors that may be among its ``best`` by inner product, ties included.
 
-    After a random rotation the unread columns add about as much as random ones, so a candidate is
-    abandoned when its partial product plus ``certainty`` standard deviations misses the best so far.
+    After a random rotation, the squared distance over the columns read so far grows to the whole
+    one in proportion. A candidate is abandoned when that estimate is beyond the distance that the
+    best products so far allow, by more than ``certainty`` over the root of the columns read.
     """
     width = vectors.shape[1]
-    ends = list(range(BLOCK, width, BLOCK)) + [width]
-    rest = {e: np.sqrt((vectors[:, e:] ** 2).sum(1)) for e in ends[:-1]}
+    ends = [*range(BLOCK, width, BLOCK), width]
+    norms = {e: (vectors[:, :e] ** 2).sum(1) for e in ends}
     first = queries[:, :ends[0]] @ vectors[:, :ends[0]].T
     for q, partial in zip(queries, first):
+        if len(vectors) <= best:
+            yield np.arange(len(vectors))
+            continue
+        slack = 1e-4 * max(1.0, float(np.linalg.norm(q)))
+        leaders = np.argpartition(-partial, best - 1)[:best]
+        floor = (vectors[leaders] @ q).min() - slack
         alive, done = np.arange(len(vectors)), ends[0]
-        floor = -np.inf
-        if len(vectors) > best:
-            leaders = np.argpartition(-partial, best - 1)[:best]
-            floor = (vectors[leaders] @ q).min() - 1e-4
         for end in ends[1:]:
-            spread = certainty * np.linalg.norm(q[done:]) / np.sqrt(width - done)
-            go = partial + spread * rest[done][alive] >= floor
+            apart = (q[:done] ** 2).sum() + norms[done][alive] - 2 * partial
+            allowed = (q ** 2).sum() + norms[width][alive] - 2 * floor
+            go = apart * (width / done) <= (1 + certainty / np.sqrt(done)) ** 2 * allowed
             alive, partial = alive[go], partial[go]
             partial = partial + vectors[alive, done:end] @ q[done:end]
             done = end
         if len(alive) > best:
-            floor = max(floor, np.partition(partial, len(partial) - best)[len(partial) - best] - 1e-4 * np.linalg.norm(q))
-        yield alive[partial >= floor]
+            floor = max(floor, np.partition(partial, len(partial) - best)[len(partial) - best] - slack)
+        yield np.union1d(alive[partial >= floor], leaders)
 
 
 def nearest_neighbours(queries: DataFrame, vectors: DataFrame, best: int = NEIGHBOURS, margin: float = 0.55) -> DataFrame:

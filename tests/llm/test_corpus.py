@@ -62,6 +62,14 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert [i for i, _ in found[0]] == list(range(500, 520))
 
 
+def test_scan_loses_nothing_in_a_tight_cluster():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=64) + 0.05 * rng.normal(size=(500, 64))
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    for q, found in zip(x[:100], neighbours.scan(x[:100], x, 20)):
+        assert len(set(np.argsort(-(x @ q))[:20]) & set(found)) >= 19
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<p>Hi <b>there</b>,you<p>Two<br>lines", "Hi there,you\n\nTwo\nlines"),
