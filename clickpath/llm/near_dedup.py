@@ -6,7 +6,8 @@ minhashes serve 91 tables.
 
 Copies of one text are a single class from the start. Classes are numbered so that those sharing
 most with others come first; every table links its members to its lowest number, never all
-members to each other.
+members to each other. Members of one table that end in different groups may still be similar to
+each other; those are compared by their rarest shingles, which similar sets must share.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from clickpath.sources.tables import read_table
 WIDTH = 5
 SIMILARITY = 0.75
 COLLECTIONS, PER_COLLECTION = 14, 2
+COUNTERS = 1 << 18
 
 
 def _minhashes(sets: list[np.ndarray]) -> np.ndarray:
@@ -125,6 +127,78 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
             .select("left", "right", "a", "b").mapInArrow(confirm, "left long, right long"))
 
 
+def _shingle_counters(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets`` fall on each of ``COUNTERS`` counters: a rough frequency of fixed size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for packed in batch.column("shingles"):
+                np.add.at(totals, np.frombuffer(packed.as_buffer(), np.uint64) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(totals)
+        yield pa.record_batch([pa.array(used), pa.array(totals[used])], ["counter", "n"])
+
+    found = (sets.select("shingles").mapInArrow(count, "counter long, n long")
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    totals = np.zeros(COUNTERS, np.int64)
+    totals[found.column("counter").to_numpy()] = found.column("n").to_numpy()
+    return totals
+
+
+def _rarest_shingles(sets: DataFrame, counters: np.ndarray, per_hundred: int) -> DataFrame:
+    """``(shingle, class, component, size, place)``: the rarest shingles, one of which similar sets must share.
+
+    All sets are ordered alike, rare shingles first; ``place`` is the position in that order.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(counters)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part, found = batch.slice(start, 200), []
+                for packed, *names in zip(*map(part.column, ("shingles", "class", "component"))):
+                    one = np.frombuffer(packed.as_buffer(), np.uint64)
+                    often = shared.value[one % np.uint64(COUNTERS)]
+                    first = np.lexsort((one, often))[:len(one) + (-per_hundred * len(one)) // 100 + 1]
+                    place = np.flatnonzero(often[first] > 1)
+                    found.append(np.stack([one[first[place]].view(np.int64), *(np.full(len(place), n.as_py()) for n in names),
+                                           np.full(len(place), len(one)), place]))
+                yield pa.record_batch(list(map(pa.array, np.concatenate(found, 1))), ["shingle", "class", "component", "size", "place"])
+
+    return sets.select("class", "component", "shingles").mapInArrow(
+        rarest, "shingle long, class long, component long, size long, place long")
+
+
+def links_between_groups(pairs: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``(left, right)`` groups that hold similar classes which met in a table but were not compared there.
+
+    ``pairs`` are the compared classes, ``left`` being the head of a table; ``groups`` is what the
+    confirmed ones connect. Only members of a head whose members lie in several groups are looked at.
+    """
+    per_hundred = round(100 * similarity)
+    named = (pairs.join(groups.withColumnRenamed("class", "right"), "right", "left")
+             .select("left", "right", F.coalesce("component", "right").alias("component")))
+    split = named.groupBy("left").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_classes = materialize(named.join(split.select("left"), "left").select(F.col("right").alias("class"), "component").distinct())
+    open_sets = sets.join(open_classes, "class")
+    rare = materialize(_rarest_shingles(open_sets, _shingle_counters(open_sets), per_hundred))
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = rare.join(mixed.select("shingle"), "shingle")
+    a, b = (rare.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "component", "size", "place"))) for side in "ab")
+    # Shared shingles seen so far, plus all that could follow the last of them, bound the overlap.
+    most = F.count("*") + F.least(F.col("a_size") - F.max("a_place"), F.col("b_size") - F.max("b_place")) - 1
+    met = (a.join(b, "shingle").where("a_component < b_component")
+           .where((100 * F.col("a_size") >= per_hundred * F.col("b_size")) & (100 * F.col("b_size") >= per_hundred * F.col("a_size")))
+           .groupBy("a_class", "b_class", "a_size", "b_size").agg(most.alias("most"))
+           .where((100 + per_hundred) * F.col("most") >= per_hundred * (F.col("a_size") + F.col("b_size")))
+           .select(F.col("a_class").alias("left"), F.col("b_class").alias("right")))
+    found = confirm_pairs(materialize(met), sets, similarity)
+    for side in ("left", "right"):
+        found = (found.join(open_classes.withColumnRenamed("class", side), side)
+                 .drop(side).withColumnRenamed("component", side))
+    return found.select("left", "right").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -151,7 +225,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = (docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(wanted, "first_id"))
     sets = materialize(_shingle_sets(texts))
     edges = confirm_pairs(pairs, sets)
-    groups = connected_components(edges)
+    groups = materialize(connected_components(edges))
+    joined = connected_components(links_between_groups(pairs, groups, sets)).withColumnRenamed("component", "joined")
+    alone = joined.join(groups, "class", "left_anti").select("class", F.col("class").alias("component"))
+    groups = (groups.union(alone).join(joined.withColumnRenamed("class", "component"), "component", "left")
+              .select("class", F.coalesce("joined", "component").alias("component")))
     names = linked.select("class", "set_a", "set_b").join(groups, "class")
     named = names.join(classes.select("set_a", "set_b", "first_id"), ["set_a", "set_b"])
     smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest"))

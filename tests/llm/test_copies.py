@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from clickpath.llm import components, fingerprints, near_dedup, substring_dedup
@@ -57,6 +58,25 @@ def test_components_equal_brute_force(spark, texts):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_members_of_a_table_that_miss_its_head_are_compared(spark):
+    rng = np.random.default_rng(3)
+    base = np.unique(rng.integers(1, 1 << 63, 200, dtype=np.uint64))
+    sets = {0: base}
+    for i in range(1, 60):
+        own = rng.integers(1, 1 << 63, rng.integers(0, 60), dtype=np.uint64)
+        parent = sets[int(rng.integers(i))]
+        sets[i] = np.unique(np.concatenate([rng.choice(parent, len(parent) - len(own), replace=False), own]))
+    similar = {(i, j) for i in sets for j in sets if 0 < i < j
+               and 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))}
+    packed = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in sets.items()], "class long, shingles binary")
+    pairs = spark.createDataFrame([(0, i) for i in sets if i], "left long, right long")
+    groups = spark.createDataFrame([], "class long, component long")
+    found = near_dedup.links_between_groups(pairs, groups, packed).collect()
+    assert len(similar) > 20 and sorted(map(tuple, found)) == sorted(similar)
+    one = spark.createDataFrame([(i, 1) for i in sets], "class long, component long")
+    assert near_dedup.links_between_groups(pairs, one, packed).count() == 0
+
+
 def test_long_paths_are_one_component(spark):
     pairs = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "left long, right long")
     found = {r["class"]: r.component for r in components.connected_components(pairs).collect()}
