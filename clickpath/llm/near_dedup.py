@@ -17,7 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.llm.components import connected_components
@@ -183,14 +183,18 @@ def links_between_groups(pairs: DataFrame, groups: DataFrame, sets: DataFrame, s
     open_sets = sets.join(open_classes, "class")
     rare = materialize(_rarest_shingles(open_sets, _shingle_counters(open_sets), per_hundred))
     mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rare = rare.join(mixed.select("shingle"), "shingle")
-    a, b = (rare.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "component", "size", "place"))) for side in "ab")
-    # Shared shingles seen so far, plus all that could follow the last of them, bound the overlap.
-    most = F.count("*") + F.least(F.col("a_size") - F.max("a_place"), F.col("b_size") - F.max("b_place")) - 1
+    # Only shingles found in several groups can be shared here; ``rank`` counts a set's own ones so far.
+    rare = materialize(rare.join(mixed.select("shingle"), "shingle")
+                       .withColumn("rank", F.row_number().over(Window.partitionBy("class").orderBy("place"))))
+    a, b = (rare.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "component", "size", "place", "rank"))) for side in "ab")
+    rest = lambda place: F.least(F.col("a_size") - place("a_place"), F.col("b_size") - place("b_place")) - 1
+    enough = lambda overlap: (100 + per_hundred) * overlap >= per_hundred * (F.col("a_size") + F.col("b_size"))
+    # What is shared up to a shingle plus all that could follow it bounds the overlap, at every shared shingle.
     met = (a.join(b, "shingle").where("a_component < b_component")
            .where((100 * F.col("a_size") >= per_hundred * F.col("b_size")) & (100 * F.col("b_size") >= per_hundred * F.col("a_size")))
-           .groupBy("a_class", "b_class", "a_size", "b_size").agg(most.alias("most"))
-           .where((100 + per_hundred) * F.col("most") >= per_hundred * (F.col("a_size") + F.col("b_size")))
+           .where(enough(F.least("a_rank", "b_rank") + rest(F.col)))
+           .groupBy("a_class", "b_class", "a_size", "b_size").agg((F.count("*") + rest(F.max)).alias("most"))
+           .where(enough(F.col("most")))
            .select(F.col("a_class").alias("left"), F.col("b_class").alias("right")))
     found = confirm_pairs(materialize(met), sets, similarity)
     for side in ("left", "right"):
