@@ -7,7 +7,7 @@ minhashes serve 91 tables.
 Copies of one text are a single class from the start. Classes are numbered so that those sharing
 most with others come first; every table links its members to its lowest number, never all
 members to each other. Members of one table that end in different groups may still be similar to
-each other; those are compared by their rarest shingles, which similar sets must share.
+each other; those are joined by how they differ from that head.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from clickpath.sources.tables import read_table
 WIDTH = 5
 SIMILARITY = 0.75
 COLLECTIONS, PER_COLLECTION = 14, 2
-COUNTERS = 1 << 18
 
 
 def _minhashes(sets: list[np.ndarray]) -> np.ndarray:
@@ -127,80 +126,64 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
             .select("left", "right", "a", "b").mapInArrow(confirm, "left long, right long"))
 
 
-def _shingle_counters(sets: DataFrame) -> np.ndarray:
-    """How many shingles of ``sets`` fall on each of ``COUNTERS`` counters: a rough frequency of fixed size."""
+def _differences(pairs: DataFrame, sets: DataFrame, per_hundred: int) -> DataFrame:
+    """``(left, class, component, apart, excess, spare)``: how each ``right`` class differs from its ``left`` head.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for packed in batch.column("shingles"):
-                np.add.at(totals, np.frombuffer(packed.as_buffer(), np.uint64) % np.uint64(COUNTERS), 1)
-        used = np.flatnonzero(totals)
-        yield pa.record_batch([pa.array(used), pa.array(totals[used])], ["counter", "n"])
-
-    found = (sets.select("shingles").mapInArrow(count, "counter long, n long")
-             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
-    totals = np.zeros(COUNTERS, np.int64)
-    totals[found.column("counter").to_numpy()] = found.column("n").to_numpy()
-    return totals
-
-
-def _rarest_shingles(sets: DataFrame, counters: np.ndarray, per_hundred: int) -> DataFrame:
-    """``(shingle, class, component, size, place)``: the rarest shingles, one of which similar sets must share.
-
-    All sets are ordered alike, rare shingles first; ``place`` is the position in that order.
+    ``apart`` holds the shingles that only one of the two has. Classes x and y of one head are similar
+    when ``2 * (100 + per_hundred)`` times the shingles common to their ``apart`` reaches excess(x) +
+    excess(y). No class has an excess below ``-spare``, which is the head's own.
     """
-    shared = sets.sparkSession.sparkContext.broadcast(counters)
 
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part, found = batch.slice(start, 200), []
-                for packed, *names in zip(*map(part.column, ("shingles", "class", "component"))):
-                    one = np.frombuffer(packed.as_buffer(), np.uint64)
-                    often = shared.value[one % np.uint64(COUNTERS)]
-                    first = np.lexsort((one, often))[:len(one) + (-per_hundred * len(one)) // 100 + 1]
-                    place = np.flatnonzero(often[first] > 1)
-                    found.append(np.stack([one[first[place]].view(np.int64), *(np.full(len(place), n.as_py()) for n in names),
-                                           np.full(len(place), len(one)), place]))
-                yield pa.record_batch(list(map(pa.array, np.concatenate(found, 1))), ["shingle", "class", "component", "size", "place"])
+            for start in range(0, batch.num_rows, 16):
+                part = batch.slice(start, 16)
+                sides = [[np.frombuffer(x.as_buffer(), np.uint64) for x in part.column(c)] for c in "ab"]
+                apart = [np.setxor1d(a, b, assume_unique=True).view(np.int64) for a, b in zip(*sides)]
+                excess = [(100 + per_hundred) * len(d) - (100 - per_hundred) * len(b) for d, b in zip(apart, sides[1])]
+                spare = [(100 - per_hundred) * len(a) for a in sides[0]]
+                yield pa.record_batch(
+                    [*map(part.column, ("left", "right", "component")), pa.array(apart, pa.list_(pa.int64())),
+                     pa.array(excess, pa.int64()), pa.array(spare, pa.int64())],
+                    ["left", "class", "component", "apart", "excess", "spare"])
 
-    return sets.select("class", "component", "shingles").mapInArrow(
-        rarest, "shingle long, class long, component long, size long, place long")
+    return (pairs.join(sets.select(F.col("class").alias("left"), F.col("shingles").alias("a")), "left")
+            .join(sets.select(F.col("class").alias("right"), F.col("shingles").alias("b")), "right")
+            .select("left", "right", "component", "a", "b")
+            .mapInArrow(differ, "left long, class long, component long, apart array<long>, excess long, spare long"))
 
 
 def links_between_groups(pairs: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(left, right)`` groups that hold similar classes which met in a table but were not compared there.
 
     ``pairs`` are the compared classes, ``left`` being the head of a table; ``groups`` is what the
-    confirmed ones connect. Only members of a head whose members lie in several groups are looked at.
+    confirmed ones connect. Only members of a head whose members lie in several groups are looked
+    at. If they are similar to each other though one is not similar to the head, they must differ
+    from the head in the same way; so they are joined by their rarest differences, and what members
+    of a large group have in common produces no rows.
     """
     per_hundred = round(100 * similarity)
+    enough = lambda common, needed: 2 * (100 + per_hundred) * common >= needed
     named = (pairs.join(groups.withColumnRenamed("class", "right"), "right", "left")
              .select("left", "right", F.coalesce("component", "right").alias("component")))
-    split = named.groupBy("left").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_classes = materialize(named.join(split.select("left"), "left").select(F.col("right").alias("class"), "component").distinct())
-    open_sets = sets.join(open_classes, "class")
-    rare = materialize(_rarest_shingles(open_sets, _shingle_counters(open_sets), per_hundred))
-    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    # Only shingles found in several groups can be shared here; ``rank`` counts a set's own ones so far.
-    rare = materialize(rare.join(mixed.select("shingle"), "shingle")
-                       .withColumn("rank", F.row_number().over(Window.partitionBy("class").orderBy("place"))))
-    a, b = (rare.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "component", "size", "place", "rank"))) for side in "ab")
-    rest = lambda place: F.least(F.col("a_size") - place("a_place"), F.col("b_size") - place("b_place")) - 1
-    enough = lambda overlap: (100 + per_hundred) * overlap >= per_hundred * (F.col("a_size") + F.col("b_size"))
-    # What is shared up to a shingle plus all that could follow it bounds the overlap, at every shared shingle.
-    met = (a.join(b, "shingle").where("a_component < b_component")
-           .where((100 * F.col("a_size") >= per_hundred * F.col("b_size")) & (100 * F.col("b_size") >= per_hundred * F.col("a_size")))
-           .where(enough(F.least("a_rank", "b_rank") + rest(F.col)))
-           .groupBy("a_class", "b_class", "a_size", "b_size").agg((F.count("*") + rest(F.max)).alias("most"))
-           .where(enough(F.col("most")))
-           .select(F.col("a_class").alias("left"), F.col("b_class").alias("right")))
-    found = confirm_pairs(materialize(met), sets, similarity)
-    for side in ("left", "right"):
-        found = (found.join(open_classes.withColumnRenamed("class", side), side)
-                 .drop(side).withColumnRenamed("component", side))
-    return found.select("left", "right").distinct()
+    several = (F.min("component").alias("low"), F.max("component").alias("high"))
+    split = named.groupBy("left").agg(*several).where("low < high").select("left")
+    differing = (materialize(_differences(named.join(split, "left"), sets, per_hundred))
+                 .withColumn("shingle", F.explode("apart")).drop("apart"))
+    # Only differences found in several groups can be common here; ``rest`` counts those from this one on.
+    mixed = differing.groupBy("left", "shingle").agg(F.count("*").alias("n"), *several).where("low < high")
+    rarest_last = Window.partitionBy("left", "class").orderBy(F.desc("n"), "shingle")
+    rare = materialize(differing.join(mixed.select("left", "shingle", "n"), ["left", "shingle"])
+                       .withColumn("rest", F.row_number().over(rarest_last))
+                       .where(enough(F.col("rest"), F.col("excess") - F.col("spare"))))
+    a, b = (rare.select("left", "shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "component", "excess", "rest")))
+            for side in "ab")
+    met = materialize(
+        a.join(b, ["left", "shingle"]).where("a_component < b_component")
+        .where(enough(F.least("a_rest", "b_rest"), F.col("a_excess") + F.col("b_excess")))
+        .select(F.col("a_class").alias("left"), F.col("b_class").alias("right"), "a_component", "b_component").distinct())
+    return (confirm_pairs(met.select("left", "right"), sets, similarity).join(met, ["left", "right"])
+            .select(F.col("a_component").alias("left"), F.col("b_component").alias("right")).distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
