@@ -62,7 +62,7 @@ def test_members_of_a_table_that_miss_its_head_are_compared(spark):
     rng = np.random.default_rng(3)
     base = np.unique(rng.integers(1, 1 << 63, 200, dtype=np.uint64))
     sets = {0: base}
-    for i in range(1, 60):
+    for i in range(1, 200):
         own = rng.integers(1, 1 << 63, rng.integers(0, 60), dtype=np.uint64)
         parent = sets[int(rng.integers(i))]
         sets[i] = np.unique(np.concatenate([rng.choice(parent, len(parent) - len(own), replace=False), own]))
@@ -70,9 +70,11 @@ def test_members_of_a_table_that_miss_its_head_are_compared(spark):
                and 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))}
     packed = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in sets.items()], "class long, shingles binary")
     pairs = spark.createDataFrame([(0, i) for i in sets if i], "left long, right long")
-    groups = spark.createDataFrame([], "class long, component long")
+    groups = components.connected_components(near_dedup.confirm_pairs(pairs, packed))
+    group = {i: i for i in sets} | {r["class"]: r.component for r in groups.collect()}
+    between = {tuple(sorted((group[i], group[j]))) for i, j in similar if group[i] != group[j]}
     found = near_dedup.links_between_groups(pairs, groups, packed).collect()
-    assert len(similar) > 20 and sorted(map(tuple, found)) == sorted(similar)
+    assert len(between) > 20 and sorted(tuple(sorted(r)) for r in found) == sorted(between)
     one = spark.createDataFrame([(i, 1) for i in sets], "class long, component long")
     assert near_dedup.links_between_groups(pairs, one, packed).count() == 0
 
