@@ -18,33 +18,54 @@ from clickpath.runtime import materialize
 from clickpath.sources.tables import read_table
 
 RUN_WORDS = 20
+#: At most so many words lie between two cuts. Then 50 words in a row hold a run wherever they stand.
+WINDOW = 15
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in ".!?;:,"]] = True
 _BASE = 0x9E3779B97F4A7C15
 
 
+def window_ends(words: np.ndarray, final: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """``final`` (the words that end a sentence), and the lowest word hash of each window without one.
+
+    A window has ``WINDOW`` words of one text; of equal hashes the last counts. So what is chosen
+    inside a passage depends on the passage alone.
+    """
+    n = len(words) - WINDOW + 1
+    if n <= 0:
+        return final
+    keys, lowest, width = np.where(final, np.uint64(0), words), np.arange(len(words)), 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        early, late = lowest[:-step], lowest[step:]
+        lowest = np.where(keys[late] <= keys[early], late, early)
+        width += step
+    text_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    chosen = final.copy()
+    chosen[lowest[text_of[:n] == text_of[WINDOW - 1:]]] = True
+    return chosen
+
+
 def sentence_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """``(cuts, text_of, last, hashes, word_starts)`` of a block of texts.
 
     ``cuts`` are the first words of all sentences, with the word count at the end; sentence k runs
     on to sentence ``last[k]`` (exclusive, -1 where its text ends too soon) and that run has
-    ``hashes[k]``. A sentence ends at ``.!?;:,`` or a line end and, so that unpunctuated text has
-    the same cuts wherever it stands, after about every 16th word, chosen by its hash.
+    ``hashes[k]``. A sentence ends at ``.!?;:,`` or a line end; longer ones are cut by ``window_ends``.
     """
     words, starts, ends, first = word_hashes(raw, bounds)
     n = len(words)
     if not n:
         return np.zeros(1, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), starts
     lines = np.cumsum(raw == 10)
-    final = _ENDS[raw[ends - 1]] | (words % np.uint64(16) == 0)
+    final = _ENDS[raw[ends - 1]]
     final[:-1] |= lines[starts[1:] - 1] > lines[ends[:-1] - 1]
-    begins = np.zeros(n + 1, bool)
-    begins[1:] = final
-    begins[first] = True
-    begins[n] = True
+    final[first[1:] - 1] = True
+    begins = np.ones(n + 1, bool)
+    begins[1:] = window_ends(words, final, first)
     cuts = np.flatnonzero(begins)
     text_of = np.searchsorted(first, cuts[:-1], "right") - 1
-    last = np.maximum(np.searchsorted(cuts, cuts[:-1] + RUN_WORDS), np.arange(len(cuts) - 1) + 2)
+    last = np.searchsorted(cuts, cuts[:-1] + RUN_WORDS)
     inside = last < len(cuts)
     last[~inside] = 0
     inside &= cuts[last] <= first[text_of + 1]
@@ -94,21 +115,23 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 edges = np.searchsorted(text_of, np.arange(end - first + 1))
                 for i in range(end - first):
                     a, b = edges[i], edges[i + 1]
-                    own, to = found[a:b], last[a:b]
                     counts.append(int(cuts[b] - cuts[a]))
-                    gone = to >= 0
-                    _, earliest = np.unique(np.where(gone, own, np.arange(b - a, dtype=np.uint64)), return_index=True)
-                    again = gone.copy()
-                    again[earliest] = False
+                    begin = np.flatnonzero(last[a:b] >= 0)
+                    own, to = found[a:b][begin], last[a:b][begin] - a
+                    # A run may overlap its next copy, as in "a a a": the place that keeps it stays whole.
+                    _, earliest, which = np.unique(own, return_index=True, return_inverse=True)
+                    kept_to = to[earliest][which]
                     elsewhere = known[first + i]
                     if elsewhere.is_valid:
-                        again |= gone & np.isin(own.view(np.int64), elsewhere.values.to_numpy())
+                        kept_to[np.isin(own.view(np.int64), elsewhere.values.to_numpy())] = 0
+                    begin = np.maximum(begin, kept_to)
+                    again = begin < to
                     if not again.any() or not identified[first + i].as_py():
                         removed.append(0)
                         continue
                     depth = np.zeros(b - a + 1, np.int64)
-                    depth[:-1] += again
-                    np.subtract.at(depth, to[again] - a, 1)
+                    np.add.at(depth, begin[again], 1)
+                    np.subtract.at(depth, to[again], 1)
                     cut = np.cumsum(depth)[:-1] > 0
                     lengths = np.diff(cuts[a:b + 1])
                     removed.append(int(lengths[cut].sum()))

@@ -100,6 +100,18 @@ def test_repeated_passage_goes_from_later_documents_only(spark):
     assert substring_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passage_without_punctuation_is_found_in_any_context(spark):
+    few, rows = words(1, 3), []
+    for i in range(60):
+        passage = " ".join(words(1000 + i, 51) if i % 2 else random.Random(i).choices(few, k=51))
+        rows += [(2 * i + k, " ".join(words(5000 + 2 * i + k, 40 + k)) + f" {passage} " + " ".join(words(8000 + 2 * i + k, 30))) for k in (0, 1)]
+    rows.append((500, "again " * 90))
+    found = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in range(1, 120, 2) if found[i].removed_words < 20] == []
+    assert [i for i in range(2, 120, 4) if found[i].removed_words] == []
+    assert 20 <= len(found[500].text.split()) < 40
+
+
 def test_fingerprints_estimate_and_merge(spark, texts):
     both = spark.createDataFrame([(texts[0], texts[3]), (texts[0], texts[20]), (texts[206], texts[206] + " more words"),
                                   (None, ""), (None, texts[0]), ("one two", "ONE two")], "a string, b string")
