@@ -1,7 +1,8 @@
 """Removes passages that an earlier document, or an earlier place in the same one, already holds.
 
-Texts are cut into sentences, and each run of consecutive sentences of at least ``RUN_WORDS`` words
-is hashed. A run found again later is removed there, sentence by sentence.
+Texts are cut into sentences. For each sentence, the shortest runs of consecutive sentences that
+start there and that end there, with at least ``RUN_WORDS`` words, are hashed. A run found again later
+is removed there, sentence by sentence.
 """
 
 from __future__ import annotations
@@ -47,16 +48,18 @@ def window_ends(words: np.ndarray, final: np.ndarray, first: np.ndarray) -> np.n
 
 
 def sentence_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(cuts, text_of, last, hashes, word_starts)`` of a block of texts.
+    """``(cuts, text_of, begin, end, hashes, word_starts)`` of a block of texts.
 
-    ``cuts`` are the first words of all sentences, with the word count at the end; sentence k runs
-    on to sentence ``last[k]`` (exclusive, -1 where its text ends too soon) and that run has
-    ``hashes[k]``. A sentence ends at ``.!?;:,`` or a line end; longer ones are cut by ``window_ends``.
+    ``cuts`` are the first words of all sentences, with the word count at the end, and ``text_of`` the
+    sentences' texts. Run k has the sentences from ``begin[k]`` up to ``end[k]`` (exclusive) and
+    ``hashes[k]``; runs are in order. A sentence ends at ``.!?;:,`` or a line end; longer ones are cut
+    by ``window_ends``.
     """
     words, starts, ends, first = word_hashes(raw, bounds)
     n = len(words)
     if not n:
-        return np.zeros(1, np.int64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), starts
+        none = np.empty(0, np.int64)
+        return np.zeros(1, np.int64), none, none, none, np.empty(0, np.uint64), starts
     lines = np.cumsum(raw == 10)
     final = _ENDS[raw[ends - 1]]
     final[:-1] |= lines[starts[1:] - 1] > lines[ends[:-1] - 1]
@@ -65,16 +68,18 @@ def sentence_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]
     begins[1:] = window_ends(words, final, first)
     cuts = np.flatnonzero(begins)
     text_of = np.searchsorted(first, cuts[:-1], "right") - 1
-    last = np.searchsorted(cuts, cuts[:-1] + RUN_WORDS)
-    inside = last < len(cuts)
-    last[~inside] = 0
-    inside &= cuts[last] <= first[text_of + 1]
-    last[~inside] = -1
+    places = np.arange(len(cuts))
+    begin = np.concatenate([places[:-1], np.searchsorted(cuts, cuts[1:] - RUN_WORDS, "right") - 1])
+    end = np.concatenate([np.searchsorted(cuts, cuts[:-1] + RUN_WORDS), places[1:]])
+    inside = (begin >= 0) & (end < len(cuts))
+    begin, end = begin[inside], end[inside]
+    inside = text_of[begin] == text_of[end - 1]
+    begin, end = np.divmod(np.unique(begin[inside] * len(cuts) + end[inside]), len(cuts))
     powers = np.cumprod(np.full(n, _BASE, np.uint64))
     inverse = np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
-    hashes = mix((total[cuts[last]] - total[cuts[:-1]]) * inverse[cuts[:-1]])
-    return cuts, text_of, last, hashes, starts
+    hashes = mix((total[cuts[end]] - total[cuts[begin]]) * inverse[cuts[begin]])
+    return cuts, text_of, begin, end, hashes, starts
 
 
 def run_hashes(docs: DataFrame) -> DataFrame:
@@ -84,9 +89,8 @@ def run_hashes(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for first, _, raw, bounds in blocks(batch.column("text")):
-                _, text_of, last, found, _ = sentence_runs(raw, bounds)
-                held = last >= 0
-                rows = np.unique(np.rec.fromarrays([text_of[held], found[held].view(np.int64)], names="text,run"))
+                _, text_of, begin, _, found, _ = sentence_runs(raw, bounds)
+                rows = np.unique(np.rec.fromarrays([text_of[begin], found.view(np.int64)], names="text,run"))
                 yield pa.record_batch([pa.array(np.ascontiguousarray(rows.run)), pa.array(ids[first + rows.text])], ["run", "doc_id"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
@@ -111,13 +115,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             texts, counts, removed = batch.column("text").to_pylist(), [], []
             known, identified = batch.column("later_runs"), batch.column("doc_id").is_valid()
             for first, end, raw, bounds in blocks(batch.column("text")):
-                cuts, text_of, last, found, starts = sentence_runs(raw, bounds)
+                cuts, text_of, run_begin, run_end, found, starts = sentence_runs(raw, bounds)
                 edges = np.searchsorted(text_of, np.arange(end - first + 1))
+                runs_of = np.searchsorted(run_begin, edges)
                 for i in range(end - first):
                     a, b = edges[i], edges[i + 1]
                     counts.append(int(cuts[b] - cuts[a]))
-                    begin = np.flatnonzero(last[a:b] >= 0)
-                    own, to = found[a:b][begin], last[a:b][begin] - a
+                    held = slice(runs_of[i], runs_of[i + 1])
+                    own, begin, to = found[held], run_begin[held] - a, run_end[held] - a
                     # A run may overlap its next copy, as in "a a a": the place that keeps it stays whole.
                     _, earliest, which = np.unique(own, return_index=True, return_inverse=True)
                     kept_to = to[earliest][which]

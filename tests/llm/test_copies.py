@@ -112,6 +112,13 @@ def test_repeated_passage_without_punctuation_is_found_in_any_context(spark):
     assert 20 <= len(found[500].text.split()) < 40
 
 
+def test_copies_lose_their_last_sentences_too(spark):
+    text = " ".join(" ".join(words(300 + i, n)) + "." for i, n in enumerate((10, 10, 10, 3)))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "Own words first. " + text)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in substring_dedup.remove_repeated_passages(docs).collect()} == {1: text, 2: "", 3: "Own words first."}
+    assert [r.doc_id for r in substring_dedup.keep_new_text(docs).orderBy("doc_id").collect()] == [1, 3]
+
+
 def test_fingerprints_estimate_and_merge(spark, texts):
     both = spark.createDataFrame([(texts[0], texts[3]), (texts[0], texts[20]), (texts[206], texts[206] + " more words"),
                                   (None, ""), (None, texts[0]), ("one two", "ONE two")], "a string, b string")
