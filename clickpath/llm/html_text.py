@@ -22,6 +22,8 @@ PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure field
 BLOCKS = PARAGRAPHS | set(
     "address article aside body center dd details div dt figcaption footer form header hr html legend li main nav "
     "section summary caption".split())
+# All that may stand in a head; any other tag or text ends it, as </head> and <body> may be left out.
+IN_HEAD = set("title meta link style script base noscript template".split())
 # An opening tag ends these elements when one is open, looking no further up than the given limits.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -106,6 +108,10 @@ class PageRenderer:
         if lowest is not None:
             self.close(lowest)
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1].name == "head":
+            self.close(len(self.open) - 1)
+
     def start(self, name: str, attributes: str) -> None:
         if name in IMPLIED:
             self.end_implied(*IMPLIED[name])
@@ -150,6 +156,8 @@ class PageRenderer:
             at, name = tag.end(), (tag[2] or "").lower()
             if not name:
                 continue
+            if not tag[1] and name not in IN_HEAD:
+                self.end_head()
             if tag[1]:
                 found = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].name == name), None)
                 if found is not None:
@@ -165,6 +173,8 @@ class PageRenderer:
         return self.flow.text()
 
     def text(self, raw: str) -> None:
+        if raw.strip():
+            self.end_head()
         if raw and not (self.open and self.open[-1].hidden):
             self.flow.add(html.unescape(raw), exact=any(e.name == "pre" for e in self.open))
 

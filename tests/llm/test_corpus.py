@@ -76,6 +76,8 @@ def test_scan_loses_nothing_in_a_tight_cluster():
     ("<ul><li>a<li>b<ol start=3><li>c</ol></ul>end", "- a\n- b\n  3. c\n\nend"),
     ("<table><tr><th>Name<th>N<tr><td>long name<td>1</table>", "Name       N\nlong name  1"),
     ("a<div hidden>no<p>no</div><span style='display: none'>no</span><!-- no --><script>'</p>'</script>b", "ab"),
+    ("<head><title>x</title><p>text", "text"), ("<html><head><meta charset=utf-8>\n<title>x</title>\nloose <b>text</b>", "loose text"),
+    ("<head><template><p>no</p></template><style>p {}</style></head>text", "text"),
     ("<pre>x\n  y</pre>", "x\n  y"), ("</p></b><td>loose", "loose"), ("<div>" * 5000 + "deep", "deep")])
 def test_page_text(page, text):
     assert page_text(page) == text
