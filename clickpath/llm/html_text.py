@@ -12,15 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from clickpath.sources.tables import read_table
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>?""", re.S)
-HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d{1,9})""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]*)))?""")
+NOTED = re.compile("hidden|style|start|open", re.I)
+HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = set("head title template noscript iframe object svg math select datalist audio video canvas dialog".split())
+INVISIBLE = set("head title template noscript iframe object datalist audio video canvas annotation annotation-xml".split())
+# A drawing shows the text of these elements only, and none inside the others.
+DRAWN = {"text", "foreignobject"}
+UNDRAWN = set("defs symbol desc metadata clippath mask pattern marker".split())
 RAW = set("script style textarea title xmp noembed noframes".split())
-PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset".split())
-BLOCKS = PARAGRAPHS | set(
-    "address article aside body center dd details div dt figcaption footer form header hr html legend li main nav "
+# Raw content that is shown as it was written.
+WRITTEN = {"textarea", "xmp"}
+PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre xmp figure fieldset".split())
+# Elements with lines of their own that may stand inside a paragraph.
+CONTROLS = {"option", "optgroup", "textarea"}
+BLOCKS = PARAGRAPHS | CONTROLS | set(
+    "address article aside body center dd details dialog div dt figcaption footer form header hr html legend li main nav "
     "section summary caption".split())
 # All that may stand in a head; any other tag or text ends it, as </head> and <body> may be left out.
 IN_HEAD = set("title meta link style script base noscript template".split())
@@ -28,10 +36,20 @@ IN_HEAD = set("title meta link style script base noscript template".split())
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
+    "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+    "body": ({"head"}, set()),
 } | {group: ({"tr", "td", "th", "thead", "tbody", "tfoot", "caption"}, {"table"}) for group in ("thead", "tbody", "tfoot")}
 
 
+def attributes_of(text: str) -> dict[str, str]:
+    """Names, in lower case, and values of a tag's attributes; the first of a name counts. Empty if none matters here."""
+    found: dict[str, str] = {}
+    if NOTED.search(text):
+        for name, *values in ATTRIBUTE.findall(text):
+            found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
 class _Flow:
     """Text under construction; line breaks and spaces wait until the next word."""
 
@@ -61,6 +79,7 @@ class _Flow:
 class _Element:
     def __init__(self, name: str, hidden: bool, flow: _Flow):
         self.name, self.hidden, self.flow = name, hidden, flow
+        self.drawing = False
         self.indent, self.count = flow.indent, 0
         self.rows: list[list[str]] = []
 
@@ -112,17 +131,28 @@ class PageRenderer:
         if self.open and self.open[-1].name == "head":
             self.close(len(self.open) - 1)
 
-    def start(self, name: str, attributes: str) -> None:
+    def start(self, name: str, tag: str) -> None:
         if name in IMPLIED:
             self.end_implied(*IMPLIED[name])
-        elif name in BLOCKS:
+        elif name in BLOCKS and name not in CONTROLS:
             self.end_implied({"p"}, {"td", "th", "table", "li", "div", "button"})
-        hidden = (bool(self.open) and self.open[-1].hidden) or name in INVISIBLE or bool(HIDING.search(attributes))
+        attributes = attributes_of(tag)
+        inside = self.open[-1] if self.open else None
+        hidden, drawing = (inside.hidden, inside.drawing) if inside else (False, False)
+        if name == "svg" and not hidden:
+            hidden = drawing = True
+        elif drawing and name in DRAWN:
+            hidden = drawing = False
+            self.flow.space = True
+        if (name in INVISIBLE or name in UNDRAWN and drawing or "hidden" in attributes or HIDING.search(attributes.get("style", ""))
+                or name == "dialog" and "open" not in attributes):
+            hidden, drawing = True, False
         if name in VOID:
             if not hidden and name in ("br", "hr"):
                 self.flow.gap(self.flow.lines + 1 if name == "br" and self.flow.lines < 2 else 1)
             return
         element = _Element(name, hidden, self.flow)
+        element.drawing = drawing
         self.open.append(element)
         if hidden:
             return
@@ -130,7 +160,7 @@ class PageRenderer:
             nested = name in ("ul", "ol") and any(e.name == "li" for e in self.open[:-1])
             self.flow.gap(2 if name in PARAGRAPHS and not nested else 1)
         if name == "ol":
-            element.count = int(found[1]) - 1 if (found := START.search(attributes)) else 0
+            element.count = int(found[0]) - 1 if (found := re.match("[0-9]{1,9}", attributes.get("start", "").strip())) else 0
         elif name == "li":
             parent = next((e for e in reversed(self.open[:-1]) if e.name in ("ul", "ol")), None)
             mark = "- "
@@ -165,10 +195,19 @@ class PageRenderer:
                 elif name == "p":
                     self.flow.gap(2)
             elif name in RAW:
+                if tag[3].endswith("/") and any(e.drawing for e in self.open):
+                    continue
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(page, at)
+                if name in WRITTEN:
+                    content = page[at:end.start() if end else len(page)]
+                    self.start(name, tag[3])
+                    self.text(html.escape(content) if name == "xmp" else content)
+                    self.close(len(self.open) - 1)
                 at = end.end() if end else len(page)
             else:
                 self.start(name, tag[3])
+                if tag[3].endswith("/") and self.open and self.open[-1].name == name and any(e.name == "svg" for e in self.open):
+                    self.close(len(self.open) - 1)
         self.close(0)
         return self.flow.text()
 
@@ -176,7 +215,7 @@ class PageRenderer:
         if raw.strip():
             self.end_head()
         if raw and not (self.open and self.open[-1].hidden):
-            self.flow.add(html.unescape(raw), exact=any(e.name == "pre" for e in self.open))
+            self.flow.add(html.unescape(raw), exact=any(e.name == "pre" or e.name in WRITTEN for e in self.open))
 
 
 def page_text(page: str | None) -> str:

@@ -78,6 +78,11 @@ def test_scan_loses_nothing_in_a_tight_cluster():
     ("a<div hidden>no<p>no</div><span style='display: none'>no</span><!-- no --><script>'</p>'</script>b", "ab"),
     ("<head><title>x</title><p>text", "text"), ("<html><head><meta charset=utf-8>\n<title>x</title>\nloose <b>text</b>", "loose text"),
     ("<head><template><p>no</p></template><style>p {}</style></head>text", "text"),
+    ('<p title="a hidden gem">shown</p><p HIDDEN>no</p><p data-style="display:none">too', "shown\n\ntoo"),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>", "x=2"),
+    ("a<svg><title>no</title><defs><text>no</text></defs>no<path d='M0 0'/><g><text>b</text><text>c</text></g></svg> d", "a b c d"),
+    ("<p>Say<textarea>x &lt;\n  y</textarea><select><option>one<option>two</select>", "Say\nx <\n  y\none\ntwo"),
+    ("<dialog>no</dialog><dialog open>yes</dialog><xmp><b>&amp;</xmp>", "yes\n\n<b>&amp;"),
     ("<pre>x\n  y</pre>", "x\n  y"), ("</p></b><td>loose", "loose"), ("<div>" * 5000 + "deep", "deep")])
 def test_page_text(page, text):
     assert page_text(page) == text
