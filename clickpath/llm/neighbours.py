@@ -52,11 +52,14 @@ def train_centroids(vectors: DataFrame, lists: int, sample: int = 20_000, steps:
     return centroids
 
 
-def assign_lists(vectors: DataFrame, centroids: np.ndarray, margin: float = 0.0, full: np.ndarray | None = None) -> DataFrame:
-    """``(vec_id, embedding, list)``: the nearest list or, given which lists are ``full``, all that may hold neighbours.
-
-    Those are the lists within ``margin`` of the nearest full one: a vector in a tight cluster needs
-    few, one far from every cluster needs many.
+def assign_lists(vectors: DataFrame, centroids: np.ndarray, margin: float = 0.0,
+                 lengths: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
+    """``(vec_id, embedding, length, list)``: the list nearest by angle or, given ``lengths``, all that may hold neighbours.
+
+    ``lengths`` are the median vector length of each list that has enough rows to answer a query (0
+    for the others), and the largest one of every list. A list is read if its longest vector, at a
+    cosine up to ``margin`` above the list's own, reaches the product that a median vector of the best
+    such list has. Without any such list the table is small, and all lists are read.
     """
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
@@ -65,15 +68,19 @@ def assign_lists(vectors: DataFrame, centroids: np.ndarray, margin: float = 0.0,
             for start in range(0, batch.num_rows, 2048):
                 part = batch.slice(start, 2048)
                 x = _matrix(part.column("embedding")).astype(np.float32)
-                near = x @ shared.value.T / np.linalg.norm(x, axis=1, keepdims=True)
-                if full is None:
+                own = np.linalg.norm(x, axis=1, keepdims=True)
+                near = x @ shared.value.T / own
+                if lengths is None:
                     rows, lists = np.arange(len(x)), near.argmax(1)
                 else:
-                    rows, lists = np.nonzero(near >= near[:, full].max(1, keepdims=True) - margin)
+                    median, longest = lengths
+                    sure = (near * median)[:, median > 0].max(1, keepdims=True, initial=-np.inf)
+                    rows, lists = np.nonzero(longest * np.clip(near + margin, 0, 1) >= sure)
                 yield pa.record_batch([part.column("vec_id").take(pa.array(rows)), part.column("embedding").take(pa.array(rows)),
-                                       pa.array(lists.astype(np.int32))], ["vec_id", "embedding", "list"])
+                                       pa.array(own[rows, 0].astype(np.float64)), pa.array(lists.astype(np.int32))],
+                                      ["vec_id", "embedding", "length", "list"])
 
-    return vectors.mapInArrow(assign, vectors.select("*").schema.add("list", "integer"))
+    return vectors.mapInArrow(assign, vectors.select("*").schema.add("length", "double").add("list", "integer"))
 
 
 def scan(queries: np.ndarray, vectors: np.ndarray, best: int, certainty: float = 3.5) -> Iterator[np.ndarray]:
@@ -86,12 +93,13 @@ def scan(queries: np.ndarray, vectors: np.ndarray, best: int, certainty: float =
     width = vectors.shape[1]
     ends = [*range(BLOCK, width, BLOCK), width]
     norms = {e: (vectors[:, :e] ** 2).sum(1) for e in ends}
+    longest = max(1.0, float(np.sqrt(norms[width].max(initial=0))))
     first = queries[:, :ends[0]] @ vectors[:, :ends[0]].T
     for q, partial in zip(queries, first):
         if len(vectors) <= best:
             yield np.arange(len(vectors))
             continue
-        slack = 1e-4 * max(1.0, float(np.linalg.norm(q)))
+        slack = 1e-4 * max(1.0, float(np.linalg.norm(q))) * longest
         leaders = np.argpartition(-partial, best - 1)[:best]
         floor = (vectors[leaders] @ q).min() - slack
         alive, done = np.arange(len(vectors)), ends[0]
@@ -123,10 +131,12 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, best: int = NEIGH
     width = centroids.shape[1]
     rotation = np.linalg.qr(np.random.default_rng(1).normal(size=(width, width)))[0].astype(np.float32)
     stored = materialize(assign_lists(vectors, centroids))
-    sizes = np.zeros(len(centroids), np.int64)
-    for row in stored.groupBy("list").count().collect():
-        sizes[row["list"]] = row["count"]
-    probes = materialize(assign_lists(queries, centroids, margin, sizes >= min(2 * best, sizes.max())))
+    median, longest = np.zeros(len(centroids)), np.zeros(len(centroids))
+    for row in stored.groupBy("list").agg(F.count("*").alias("n"), F.percentile_approx("length", 0.5).alias("median"),
+                                          F.max("length").alias("longest")).collect():
+        median[row["list"]] = row["median"] if row["n"] >= 2 * best else 0
+        longest[row["list"]] = row["longest"]
+    probes = materialize(assign_lists(queries, centroids, margin, (median, longest)))
     parts = (stored.groupBy("list").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
              .join(probes.groupBy("list").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("queues")), "list"))
 

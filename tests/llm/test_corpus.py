@@ -62,6 +62,19 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert [i for i, _ in found[0]] == list(range(500, 520))
 
 
+def test_neighbours_of_uneven_length_and_of_small_tables(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 32)) + 3 * rng.normal(size=(6, 32))[np.arange(3000) % 6]
+    x = x / np.linalg.norm(x, axis=1, keepdims=True) * np.where(np.arange(3000) % 6 == 5, 8, 1)[:, None]
+    for n, step, share in ((3000, 100, 0.95), (15, 1, 1)):
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x[:n])], "vec_id long, embedding array<double>")
+        found: dict[int, set] = {}
+        for r in neighbours.nearest_neighbours(vectors.where(f"vec_id % {step} = 0"), vectors).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        want = {q: set([i for i in np.argsort(-(x[:n] @ x[q])).tolist() if i != q][:20]) for q in range(0, n, step)}
+        assert sum(len(want[q] & found.get(q, set())) for q in want) >= share * sum(map(len, want.values()))
+
+
 def test_scan_loses_nothing_in_a_tight_cluster():
     rng = np.random.default_rng(4)
     x = rng.normal(size=64) + 0.05 * rng.normal(size=(500, 64))
