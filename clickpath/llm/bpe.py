@@ -23,7 +23,7 @@ NEVER = 1 << 60
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
@@ -44,7 +44,7 @@ class WordEncoder:
         self.codes = np.append(codes[self.order], -1)
         self.merged = np.array([self.vocabulary[a + b] for a, b in pairs], np.int64)
         suffix = model["end_of_word_suffix"] or ""
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.suffix = suffix
         self.inner = np.array([self.vocabulary[x] for x in self.letters], np.int64)
         self.last = np.array([self.vocabulary[x + suffix] for x in self.letters], np.int64)
