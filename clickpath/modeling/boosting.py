@@ -1,10 +1,12 @@
 """Conversion model: class-weighted gradient-boosted trees on session features (Spark MLlib).
 
-Inputs are ``visit_number``, the 13 categoricals encoded by target statistics, and one position
-per vocabulary key, read from the session's feature map (0 when absent). A model's dictionary is a
-table: it gives every feature key its position and every categorical value its label counts.
-Feature tables meet it in a join, so neither keys nor values ever pass through the driver. Keys the
-model does not know are ignored and keys a batch lacks read as 0.
+Inputs are ``visit_number``, the 13 categoricals encoded by target statistics, and the rates in the
+session's feature map. A model's dictionary is a table: it gives every feature key its position and
+every categorical value its label counts. Feature tables meet it in a join, so neither keys nor values
+ever pass through the driver. Keys the model does not know are ignored, keys a batch lacks read as 0.
+
+Vectors are sparse, and only keys with a rate above 0 in some training row have a position: a key
+that is 0 everywhere can't split any row from another.
 
 Training: fit on the train part with all rounds, take the round with the lowest hold-out loss,
 score F1 of the model cut to that round (from the first trees of the fitted model), refit on all
@@ -18,17 +20,21 @@ import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpath.config import CATEGORICALS, DEFAULTS, Settings
 from clickpath.modeling.split import stratified_split, with_class_weights
-from clickpath.operators.features import block_prefix, feature_vocabulary
+from clickpath.operators.features import feature_vocabulary
 from clickpath.runtime import materialize
 from clickpath.schemas import FEATURE_LIST
+from clickpath.sources.prediction_log import number_rows
 
 FOLDS = 5
+BROADCAST_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -45,14 +51,16 @@ class TrainParams:
 class ConversionModel:
     """Boosted trees with the dictionary that turns a feature table into their vectors.
 
-    ``dictionary`` is ``(key, position, seen, converted)``: a position for feature keys, label
-    counts per fold for categorical values. ``size`` is the length of a vector.
+    ``dictionary`` is ``(key, n, position, seen, converted)``: how many training rows hold the key, a
+    position for feature keys, label counts per fold for categorical values. ``size`` is the length of
+    a vector. Keys held by ``frequent`` rows or more are few enough to broadcast.
     """
 
     dictionary: DataFrame
     size: int
     prior: float
     smoothing: float
+    frequent: int
     trees: GBTClassificationModel | None = None
 
 
@@ -76,46 +84,62 @@ def _categorical_entries(categoricals) -> list:
                      F.lit(None).cast("double").alias("rate")) for i, c in enumerate(categoricals)]
 
 
-def fit_dictionary(rows: DataFrame, features: DataFrame, params: TrainParams, categoricals=CATEGORICALS) -> ConversionModel:
-    """Counts labels per categorical value and fold in one aggregate, beside the keys of ``features``."""
+def fit_dictionary(rows: DataFrame, params: TrainParams, categoricals=CATEGORICALS) -> ConversionModel:
+    """Counts labels per categorical value and fold, and numbers the feature keys that some row has above 0."""
     entries = rows.select("label", _fold(params.seed).alias("fold"), F.inline(F.array(*_categorical_entries(categoricals))))
     per_fold = lambda value: F.array(*[F.sum(F.when(F.col("fold") == k, value).otherwise(0.0)) for k in range(FOLDS)])
-    values = entries.groupBy("key").agg(per_fold(F.lit(1.0)).alias("seen"), per_fold(F.col("label")).alias("converted"))
-    empty = F.lit(None).cast("array<double>")
-    keys = features.where(F.col("block") != "session").select(
-        F.concat(block_prefix("block"), F.col("raw_key")).alias("key"), F.col("feature_index").alias("position"),
-        empty.alias("seen"), empty.alias("converted"))
-    dictionary = materialize(values.withColumn("position", F.lit(None).cast("int")).unionByName(keys))
+    values = entries.groupBy("key").agg(
+        F.count("*").alias("n"), F.lit(None).cast("long").alias("position"),
+        per_fold(F.lit(1.0)).alias("seen"), per_fold(F.col("label")).alias("converted"))
+    if params.use_blocks:
+        used = materialize(rows.select(F.explode("features").alias("key", "rate")).where("rate <> 0").groupBy("key").agg(F.count("*").alias("n")))
+        empty = F.lit(None).cast("array<double>")
+        values = values.unionByName(number_rows(used, len(categoricals), ["key"]).select(
+            "key", "n", F.col("id").alias("position"), empty.alias("seen"), empty.alias("converted")))
+    dictionary = materialize(values)
     prior = rows.agg(F.avg("label")).first()[0] or 0.0
-    return ConversionModel(dictionary, features.count(), float(prior), params.smoothing)
+    held, size = dictionary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("position"), F.lit(len(categoricals)))).first()
+    return ConversionModel(dictionary, size + 1, float(prior), params.smoothing, max(1, -(-held // BROADCAST_KEYS)))
 
 
 def vectors(features: DataFrame, model: ConversionModel, keep, categoricals=CATEGORICALS, unseen_seed: int | None = None) -> DataFrame:
-    """``keep`` columns and the ``vector`` of every row of ``features``; ``keep`` identifies a row.
+    """``keep`` columns and the sparse ``vector`` of every row of ``features``; ``keep`` identifies a row.
 
     A categorical becomes the smoothed conversion rate of its value; an unknown value takes the
     prior. With ``unseen_seed``, counts of the row's own fold are left out, so a training row's
     label never enters its own encoding and a rare value cannot memorise labels.
+
+    Frequent keys are looked up in a broadcast table, so no task gathers all rows of one value.
     """
-    rates = F.transform(F.map_entries("features"), lambda e: F.struct(
+    rates = F.transform(F.filter(F.map_entries("features"), lambda e: e["value"] != 0), lambda e: F.struct(
         e["key"].alias("key"), F.lit(None).cast("int").alias("own_position"), e["value"].alias("rate")))
     own_fold = F.lit(None).cast("int") if unseen_seed is None else _fold(unseen_seed)
-    entries = features.select(*keep, F.col("visit_number").cast("double").alias("visit_number"), own_fold.alias("own_fold"),
+    entries = features.select(*keep, F.coalesce(F.col("visit_number").cast("double"), F.lit(0.0)).alias("visit_number"), own_fold.alias("own_fold"),
                               F.inline(F.concat(F.array(*_categorical_entries(categoricals)), rates)))
-
-    def others(column: str):
+    known = F.struct("position", "seen", "converted")
+    frequent = model.dictionary.where(F.col("n") >= model.frequent).select("key", known.alias("frequent"))
+    others = model.dictionary.where(F.col("n") < model.frequent).select(F.col("key").alias("other_key"), known.alias("other"))
+    # Rows that are looked up already go to the second join under keys of their own, which match nothing.
+    spread = F.when(F.col("frequent").isNull(), F.col("key")).otherwise(F.concat(F.lit("\0"), F.col("session_id")))
+    found = (entries.join(F.broadcast(frequent), "key", "left").withColumn("other_key", spread)
+             .join(others, "other_key", "left").withColumn("known", F.coalesce("frequent", "other")))
+
+    def of_other_folds(column: str):
         total = F.aggregate(column, F.lit(0.0), lambda t, x: t + x)
         return F.coalesce(total - F.coalesce(F.get(column, F.col("own_fold")), F.lit(0.0)), F.lit(0.0))
 
-    encoded = (others("converted") + model.smoothing * model.prior) / F.greatest(others("seen") + model.smoothing, F.lit(1e-9))
-    at = F.coalesce("own_position", "position")
-    placed = entries.join(model.dictionary, "key", "left").where(at.isNotNull()).select(
-        *keep, "visit_number", at.alias("at"), F.when(F.col("own_position").isNotNull(), encoded).otherwise(F.col("rate")).alias("value"))
-    by_position = placed.groupBy(*keep, "visit_number").agg(F.map_from_entries(F.collect_list(F.struct("at", "value"))).alias("values"))
-    value_at = lambda i: F.when(i == 0, F.coalesce("visit_number", F.lit(0.0))).otherwise(
-        F.coalesce(F.try_element_at("values", i), F.lit(0.0)))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(model.size - 1)), value_at)
-    return by_position.select(*keep, array_to_vector(dense).alias("vector"))
+    encoded = ((of_other_folds("known.converted") + model.smoothing * model.prior)
+               / F.greatest(of_other_folds("known.seen") + model.smoothing, F.lit(1e-9)))
+    at = F.coalesce("own_position", "known.position").cast("int")
+    cells = found.where(at.isNotNull()).select(*keep, "visit_number", F.struct(
+        at.alias("at"), F.when(F.col("own_position").isNotNull(), encoded).otherwise(F.col("rate")).alias("value")).alias("cell"))
+    rows = cells.groupBy(*keep, "visit_number").agg(F.array_sort(F.collect_list("cell")).alias("cells"))
+    # The stored form of a sparse vector, which is read back as one.
+    stored = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(model.size).alias("size"),
+                      F.concat(F.array(F.lit(0)), F.col("cells.at")).alias("indices"),
+                      F.concat(F.array("visit_number"), F.col("cells.value")).alias("values"))
+    stored_rows = rows.select(*keep, stored.alias("vector")).sortWithinPartitions("session_id")
+    return materialize(stored_rows, T.StructType([*stored_rows.drop("vector").schema.fields, T.StructField("vector", VectorUDT())]))
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -185,7 +209,7 @@ def prepare(features: DataFrame, hit_features: DataFrame | None, params: TrainPa
     parts = materialize(stratified_split(labelled, params.test_size, params.seed))
     train_rows = with_class_weights(parts.where(F.col("split") == "train"))
     test_rows = with_class_weights(parts.where(F.col("split") == "test"))
-    encoder = fit_dictionary(train_rows, flist, params, cats)
+    encoder = fit_dictionary(train_rows, params, cats)
     train_vec = _spread(vectors(train_rows, encoder, ROW, cats, unseen_seed=params.seed)).cache()
     test_vec = _spread(vectors(test_rows, encoder, ROW, cats)).cache()
     return Prepared(flist, labelled, parts, train_vec, test_vec, n_unlabelled)
@@ -261,7 +285,7 @@ def train(features: DataFrame, hit_features: DataFrame | None, params: TrainPara
 def refit(prep: Prepared, params: TrainParams, rounds: int, settings: Settings = DEFAULTS) -> ConversionModel:
     """The final model: values counted on all labelled rows, trees on their out-of-fold encodings."""
     everything = with_class_weights(prep.labelled)
-    model = fit_dictionary(everything, prep.feature_list, params, settings.categoricals)
+    model = fit_dictionary(everything, params, settings.categoricals)
     rows = _spread(vectors(everything, model, ROW, settings.categoricals, unseen_seed=params.seed)).cache()
     trees = _classifier(params, rounds).fit(rows)
     rows.unpersist()
@@ -300,10 +324,11 @@ def sweep(features: DataFrame, hit_features: DataFrame | None, depths, limits, p
     return out
 
 
-def score(model: ConversionModel, features: DataFrame, keep=()) -> DataFrame:
-    """0/1 prediction per session; extra columns such as ``is_action`` are ignored."""
+def score(model: ConversionModel, features: DataFrame, keep=(), with_probability: bool = False) -> DataFrame:
+    """0/1 prediction per session, on request with the probability of 1; extra columns such as ``is_action`` are ignored."""
     scored = model.trees.transform(vectors(features, model, [*keep, "session_id"]))
-    return scored.select(*keep, "session_id", F.col("prediction").cast("int").alias("prediction"))
+    probability = [vector_to_array("probability")[1].alias("probability")] if with_probability else []
+    return scored.select(*keep, "session_id", F.col("prediction").cast("int").alias("prediction"), *probability)
 
 
 # ------------------------------------------------------------------ persistence
@@ -332,8 +357,8 @@ def _read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
 
 
-def save_model(spark: SparkSession, run: TrainingRun, folder: str, model_name: str = "last") -> str:
-    """Writes model, feature list and scores into a new version folder, then points the name at it.
+def write_model(spark: SparkSession, model: ConversionModel, features: DataFrame, scores: dict, folder: str, model_name: str) -> str:
+    """Writes a model, its feature list and scores into a new version folder, then points the name at it.
 
     The name's ``CURRENT`` file is replaced by an atomic rename, so a reader sees the previous
     complete model or the new one, never a mix.
@@ -341,16 +366,21 @@ def save_model(spark: SparkSession, run: TrainingRun, folder: str, model_name: s
     base = f"{folder.rstrip('/')}/{model_name}"
     version = f"v-{uuid.uuid4().hex}"
     target = f"{base}/{version}"
-    run.model.trees.write().overwrite().save(f"{target}/trees")
-    run.model.dictionary.write.parquet(f"{target}/dictionary")
-    run.feature_list.withColumn("model_name", F.lit(model_name)).write.parquet(f"{target}/features")
-    scores = {"f1_train": run.f1_train, "f1_test": run.f1_test, "best_rounds": run.best_rounds,
-              "size": run.model.size, "prior": run.model.prior, "smoothing": run.model.smoothing}
-    _write_text(spark, f"{target}/scores.json", json.dumps(scores))
+    model.trees.write().overwrite().save(f"{target}/trees")
+    model.dictionary.write.parquet(f"{target}/dictionary")
+    features.withColumn("model_name", F.lit(model_name)).write.parquet(f"{target}/features")
+    own = {name: getattr(model, name) for name in ("size", "prior", "smoothing", "frequent")}
+    _write_text(spark, f"{target}/scores.json", json.dumps(scores | own))
     _write_text(spark, f"{base}/CURRENT", version)
     return target
 
 
+def save_model(spark: SparkSession, run: TrainingRun, folder: str, model_name: str = "last") -> str:
+    """Saves a training run's final model with the scores of its hold-out model."""
+    scores = {"f1_train": run.f1_train, "f1_test": run.f1_test, "best_rounds": run.best_rounds}
+    return write_model(spark, run.model, run.feature_list, scores, folder, model_name)
+
+
 class ModelNotFound(FileNotFoundError):
     pass
 
@@ -369,5 +399,5 @@ def load_model(spark: SparkSession, folder: str, model_name: str = "last") -> tu
     flist = spark.read.schema(FEATURE_LIST).parquet(f"{path}/features")
     scores = json.loads(_read_text(spark, f"{path}/scores.json"))
     model = ConversionModel(spark.read.parquet(f"{path}/dictionary"), scores["size"], scores["prior"], scores["smoothing"],
-                            GBTClassificationModel.load(f"{path}/trees"))
+                            scores["frequent"], GBTClassificationModel.load(f"{path}/trees"))
     return model, flist, scores

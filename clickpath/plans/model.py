@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 from clickpath import runtime
 from clickpath.modeling import boosting, encoding, split
 from clickpath.operators import features, reports
-from clickpath.schemas import FEATURE_LIST
+from clickpath.operators.sessions import dedupe_sessions, fill_categoricals
+from clickpath.schemas import FEATURE_LIST, HIT_TABLE, SESSION_TABLE, check_schema
 from clickpath.sources.tables import Tables
 
 _RUNS: dict[tuple, boosting.TrainingRun] = {}
 
 
-def batch_features(spark: SparkSession, root: str) -> DataFrame:
+def checked_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The session and hit tables; a missing or mistyped column is an error that names it."""
     t = Tables(spark, root)
-    return features.build_features(t.ga_sessions, t.ga_hits)
+    return check_schema(t.ga_sessions, SESSION_TABLE, "ga_sessions"), check_schema(t.ga_hits, HIT_TABLE, "ga_hits")
+
+
+def batch_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.build_features(*checked_tables(spark, root))
 
 
 def batch_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -58,16 +64,21 @@ def balanced_class_weights_job(spark: SparkSession, root: str) -> DataFrame:
     return split.balanced_class_weights(batch_labels(spark, root))
 
 
+def labelled_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved sessions with filled categoricals and their label, without any rates."""
+    sessions, _ = checked_tables(spark, root)
+    return fill_categoricals(dedupe_sessions(sessions)).join(batch_labels(spark, root), "session_id")
+
+
 def encode_categoricals_job(spark: SparkSession, root: str) -> DataFrame:
-    built = batch_features(spark, root)
+    built = labelled_sessions(spark, root)
     parts = split.stratified_split(built.select("session_id", "is_action"))
     train = built.join(parts.where(F.col("split") == "train").select("session_id"), "session_id", "left_semi")
     return encoding.target_encoding(train)
 
 
 def ordered_target_statistics_job(spark: SparkSession, root: str) -> DataFrame:
-    built = batch_features(spark, root)
-    return encoding.ordered_target_statistics(built)
+    return encoding.ordered_target_statistics(labelled_sessions(spark, root))
 
 
 def fit_boosted_trees_job(spark: SparkSession, root: str) -> DataFrame:

@@ -68,14 +68,15 @@ def local_path(path: str) -> str | None:
     return os.path.abspath(path)
 
 
-def materialize(df):
+def materialize(df, schema=None):
     """Writes ``df`` once as Parquet under the shared checkpoint folder and returns a frame reading it.
 
     Used where one aggregate feeds several branches of a plan: the branches read the written
     result instead of recomputing it from the source, and the lineage is cut, so a lost executor
     costs a re-read, not a recomputation from raw input. Parquet keeps the copy columnar.
+    ``schema`` reads the same columns as other types that are stored alike, such as vectors.
     """
     spark = df.sparkSession
     path = run_folder(spark, "stage")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(schema or df.schema).parquet(path)

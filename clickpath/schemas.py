@@ -5,6 +5,7 @@ Readers always apply these; nothing is inferred, so ids stay text and dates stay
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from clickpath.config import CATEGORICALS
@@ -64,3 +65,25 @@ FEATURE_LIST = T.StructType(
         T.StructField("raw_key", T.StringType()),
     ]
 )
+
+BATCH_FIELDS = [T.StructField("row_id", T.LongType()), T.StructField("batch_date", T.DateType())]
+SESSION_TABLE = T.StructType(SESSION_FIELDS + BATCH_FIELDS)
+HIT_TABLE = T.StructType(HIT_FIELDS + BATCH_FIELDS)
+
+
+class SchemaError(ValueError):
+    pass
+
+
+def check_schema(df: DataFrame, expected: T.StructType, table: str) -> DataFrame:
+    """``df`` itself, if it has every expected column in its type; further columns are allowed.
+
+    The error names each column that is missing or of another type.
+    """
+    found = {f.name: f.dataType for f in df.schema.fields}
+    faults = [f"{table}.{f.name} is missing" if f.name not in found else
+              f"{table}.{f.name} is {found[f.name].simpleString()}, not {f.dataType.simpleString()}"
+              for f in expected.fields if found.get(f.name) != f.dataType]
+    if faults:
+        raise SchemaError("; ".join(faults))
+    return df

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickpath import schemas
 from clickpath.config import CATEGORICALS
 from clickpath.modeling import boosting, encoding, split
 
@@ -116,3 +118,36 @@ def test_cut_scores_equal_refitted_cut_models(spark):
         refitted = boosting._f1(boosting.cut_model(prep, params, full, k).transform(prep.test_vec))
         assert from_trees[k] == pytest.approx(refitted)
     boosting.release(prep)
+
+
+def test_training_with_many_keys_uses_sparse_vectors(spark):
+    """12,000 vehicles, each viewed by one session, beside a rule on one brand; all made up."""
+    rows = [(f"s{i}", i % 4, int(i % 4 == 0), {f"car__v{30 * i + k}": 0.5 for k in range(30)} | {"brand__kia": float(i % 4 == 0), "brand__never": 0.0})
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "session_id string, visit_number long, is_action int, features map<string,double>")
+    df = df.select("*", *[F.lit("same").alias(c) for c in CATEGORICALS])
+    model = boosting.fit_dictionary(df.withColumn("label", F.col("is_action").cast("double")), boosting.TrainParams())
+    assert model.size == 14 + 12_000 + 1
+    vectors = {r.session_id: r.vector for r in boosting.vectors(df, model, ["session_id"]).collect()}
+    assert len(vectors) == 400 and {len(v.indices) for v in vectors.values()} == {44, 45}
+    assert vectors["s5"][0] == 1 and sorted(vectors["s4"].values)[-1] == 1
+    hf = spark.createDataFrame([("s0", "brand", "kia", 1.0)], "session_id string, block string, feature_key string, rate double")
+    run = boosting.train(df, hf, boosting.TrainParams(rounds=2, max_depth=1))
+    assert run.f1_test == 1
+    new = df.limit(1).select(F.lit("new").alias("session_id"), F.lit(None).cast("long").alias("visit_number"), *CATEGORICALS,
+                             F.create_map(F.lit("brand__kia"), F.lit(1.0), F.lit("car__unknown"), F.lit(1.0)).alias("features"))
+    assert [tuple(r) for r in boosting.score(run.model, new).collect()] == [("new", 1)]
+
+
+def test_keys_encode_alike_whether_broadcast_or_joined(spark):
+    df = _planted(spark, 200).withColumn("label", F.col("is_action").cast("double"))
+    model = boosting.fit_dictionary(df, boosting.TrainParams())
+    found = [sorted((r.session_id, str(r.vector)) for r in boosting.vectors(df, replace(model, frequent=n), ["session_id"]).collect())
+             for n in (1, 60, 10**9)]
+    assert found[0] == found[1] == found[2]
+
+
+def test_wrong_columns_are_named(spark):
+    rows = spark.createDataFrame([("s", "1")], "session_id string, visit_number string")
+    with pytest.raises(schemas.SchemaError, match="ga_sessions.client_id is missing.*ga_sessions.visit_number is string, not bigint"):
+        schemas.check_schema(rows, schemas.SESSION_TABLE, "ga_sessions")
