@@ -155,7 +155,7 @@ def _classifier(params: TrainParams, rounds: int) -> GBTClassifier:
     )
 
 
-def _f1(scored: DataFrame) -> float:
+def f1(scored: DataFrame) -> float:
     r = scored.agg(
         F.count(F.when((F.col("prediction") == 1) & (F.col("label") == 1), 1)).alias("tp"),
         F.count(F.when((F.col("prediction") == 1) & (F.col("label") == 0), 1)).alias("fp"),
@@ -282,9 +282,9 @@ def train(features: DataFrame, hit_features: DataFrame | None, params: TrainPara
                        n_test, prep.n_unlabelled, final, prep.split, {"hold_out_trees": full.getNumTrees})
 
 
-def refit(prep: Prepared, params: TrainParams, rounds: int, settings: Settings = DEFAULTS) -> ConversionModel:
-    """The final model: values counted on all labelled rows, trees on their out-of-fold encodings."""
-    everything = with_class_weights(prep.labelled)
+def fit_on_all(labelled: DataFrame, params: TrainParams, rounds: int, settings: Settings = DEFAULTS) -> ConversionModel:
+    """A model of all rows (with ``label`` and ``is_action``), whose values are encoded without their own fold."""
+    everything = with_class_weights(labelled)
     model = fit_dictionary(everything, params, settings.categoricals)
     rows = _spread(vectors(everything, model, ROW, settings.categoricals, unseen_seed=params.seed)).cache()
     trees = _classifier(params, rounds).fit(rows)
@@ -292,6 +292,11 @@ def refit(prep: Prepared, params: TrainParams, rounds: int, settings: Settings =
     return replace(model, trees=trees)
 
 
+def refit(prep: Prepared, params: TrainParams, rounds: int, settings: Settings = DEFAULTS) -> ConversionModel:
+    """The final model of a training run."""
+    return fit_on_all(prep.labelled, params, rounds, settings)
+
+
 def release(prep: Prepared) -> None:
     """Drops the cached training rows of a finished run."""
     for df in (prep.train_vec, prep.test_vec):

@@ -64,6 +64,18 @@ def block_rates(enriched: DataFrame, batch_keys: Sequence[str] = (), with_label:
     )
 
 
+def merge_aliases(sources: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
+    """Adds each alias's rate to its canonical source's rate; ``sources`` holds source rows only."""
+    canonical = F.col("key")
+    for alias, target in settings.source_aliases:
+        canonical = F.when(F.col("key") == F.lit(alias), F.lit(target)).otherwise(canonical)
+    return (
+        sources.withColumn("key", canonical)
+        .groupBy(*batch_keys, "session_id", "block", "key")
+        .agg(F.sum("rate").cast("double").alias("rate"))
+    )
+
+
 def prune_blocks(rates: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
     """The four source-pruning steps; rows of all other blocks pass by untouched.
 
@@ -77,14 +89,7 @@ def prune_blocks(rates: DataFrame, settings: Settings = DEFAULTS, batch_keys: Se
         return frame.join(kept, keys, "left_semi").select(*frame.columns)
 
     active = keep_by_mass(rates.where(F.col("block") == "source"), lambda m: m > 0)
-    canonical = F.col("key")
-    for alias, target in settings.source_aliases:
-        canonical = F.when(F.col("key") == F.lit(alias), F.lit(target)).otherwise(canonical)
-    merged = (
-        active.withColumn("key", canonical)
-        .groupBy(*batch_keys, "session_id", "block", "key")
-        .agg(F.sum("rate").cast("double").alias("rate"))
-    )
+    merged = merge_aliases(active, settings, batch_keys)
     digits, floor = settings.mass_round_digits, settings.rare_source_mass
     frequent = keep_by_mass(merged, lambda m: F.round(m, digits) > F.lit(floor))
     sources = frequent.where(~F.col("key").isin(list(settings.source_denylist)))
@@ -117,7 +122,8 @@ def feature_maps(hit_features: DataFrame, batch_keys: Sequence[str] = ()) -> Dat
     )
 
 
-def session_maps_and_labels(hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
+def session_maps_and_labels(hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = (),
+                            prune_sources: bool = True) -> DataFrame:
     """Per session with hits: its feature map and label, from one pass over hits.
 
     Label entries travel through the pruning chain untouched, and a single aggregate per session
@@ -125,7 +131,9 @@ def session_maps_and_labels(hits: DataFrame, settings: Settings = DEFAULTS, batc
     """
     enriched = enrich_hits(hits, settings, keep=[*batch_keys, "session_id"])
     rates = materialize(block_rates(enriched, batch_keys, with_label=True))
-    chain = prune_blocks(rates, settings, batch_keys)
+    is_source = F.col("block") == "source"
+    chain = prune_blocks(rates, settings, batch_keys) if prune_sources else (
+        rates.where(~is_source).unionByName(merge_aliases(rates.where(is_source), settings, batch_keys)))
     is_label = F.col("block") == F.lit(LABEL_BLOCK)
     entry = F.struct(F.concat(block_prefix("block"), F.col("key")).alias("k"), F.col("rate").alias("v"))
     return chain.groupBy(*batch_keys, "session_id").agg(
@@ -190,16 +198,20 @@ LEFT JOIN ({FEATURE_MAPS_SQL}) f USING (session_id)
 """
 
 
-def build_features(sessions: DataFrame, hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = ()) -> DataFrame:
+def build_features(sessions: DataFrame, hits: DataFrame, settings: Settings = DEFAULTS, batch_keys: Sequence[str] = (),
+                   prune_sources: bool = True) -> DataFrame:
     """One labelled feature row per session of the batch.
 
+    Without ``prune_sources`` every URL source stays, so a session's row depends on its own hits alone
+    and a saved model picks the sources that it knows.
+
     Hits of sessions absent from the session export still count for source pruning, because the
     blocks are built from hits alone before they meet the session list. Hits are read once:
     the feature map and the label come out of the same per-session aggregate.
     """
     keys = [*batch_keys, "session_id"]
     s = fill_categoricals(dedupe_sessions(sessions, batch_keys), settings)
-    joined = s.join(session_maps_and_labels(hits, settings, batch_keys), keys, "left")
+    joined = s.join(session_maps_and_labels(hits, settings, batch_keys, prune_sources), keys, "left")
     return joined.select(
         *keys, *SESSION_COLUMNS_OUT, "is_action", F.coalesce("features", empty_features()).alias("features")
     )
@@ -324,3 +336,34 @@ LEFT JOIN ({FEATURE_MAPS_SQL}) f USING (session_id)
 DROP_NON_FEATURES_SQL = f"SELECT * EXCLUDE (client_id, visit_date, visit_time) FROM ({SESSION_FEATURES_SQL})"
 
 SPLIT_FEATURES_LABEL_SQL = f"SELECT session_id, is_action FROM ({BUILD_FEATURES_SQL})"
+
+
+def feature_columns(feature_list: DataFrame) -> list[tuple[str, str]]:
+    """``(column name, feature-map key)`` of a saved model's source, vehicle and brand features, in order.
+
+    The list is as long as the model is wide; it is read here because it becomes a schema.
+    """
+    rows = feature_list.where(F.col("block").isin(*BLOCK_ORDER)).orderBy("feature_index")
+    return [tuple(r) for r in rows.select("feature_name", F.concat(block_prefix("block"), F.col("raw_key"))).collect()]
+
+
+def wide_features(features: DataFrame, columns: Sequence[tuple[str, str]], settings: Settings = DEFAULTS) -> DataFrame:
+    """The feature table with one column per feature of a model, whatever keys the batch has.
+
+    A key that a session or the whole batch lacks is 0; keys that the model lacks are left out.
+    """
+    rates = F.transform(F.array(*(F.lit(key) for _, key in columns)),
+                        lambda key: F.coalesce(F.try_element_at("features", key), F.lit(0.0)))
+    return features.select("session_id", "is_action", "visit_number", *settings.categoricals, rates.alias("rates")).select(
+        "session_id", "is_action", "visit_number", *settings.categoricals,
+        *(F.col("rates")[i].alias(name) for i, (name, _) in enumerate(columns)))
+
+
+WIDE_FEATURE_TABLE_SQL = f"""
+WITH m AS (SELECT list(CASE block WHEN 'source' THEN 'src__' WHEN 'vehicle' THEN 'car__' ELSE 'brand__' END || raw_key
+                       ORDER BY feature_index) AS keys
+           FROM model_features WHERE model_name = 'last' AND block IN ('source', 'vehicle', 'brand'))
+SELECT session_id, is_action, visit_number, {", ".join(CATEGORICALS)},
+       list_transform(m.keys, lambda k: coalesce(features[k], 0.0)) AS rates
+FROM ({BUILD_FEATURES_SQL}), m
+"""

@@ -15,6 +15,7 @@ from clickpath.functions import extract_brand
 from clickpath.operators.features import DEDUPED_SESSIONS_SQL, attach_label
 from clickpath.operators.hits import ENRICHED_HITS_SQL, SESSION_LABEL_SQL, enrich_hits, session_label
 from clickpath.operators.sessions import dedupe_sessions
+from clickpath.runtime import materialize
 
 
 def _labelled_sessions(sessions: DataFrame, hits: DataFrame, settings: Settings) -> DataFrame:
@@ -298,3 +299,93 @@ def session_funnel(sessions: DataFrame, hits: DataFrame, settings: Settings = DE
     )
     rate = F.when(F.col("n_card") > 0, F.col("_card_conv") / F.col("n_card")).cast("double")
     return out.withColumn("card_conversion_rate", rate).drop("_card_conv")
+
+
+# A visit's source for attribution: its first touch, with aliases under their canonical name.
+ATTRIBUTE_CONVERSIONS_SQL = f"""
+WITH v AS (
+  SELECT s.session_id, s.client_id, (s.visit_date, s.visit_time) AS moment, coalesce(l.is_action, 0) AS converted,
+         CASE WHEN f.first_source IN ('google_poisk', 'google_poisk_web') THEN 'google' ELSE f.first_source END AS url_source
+  FROM ({DEDUPED_SESSIONS_SQL}) s
+  LEFT JOIN ({SESSION_LABEL_SQL}) l USING (session_id)
+  LEFT JOIN ({FIRST_TOUCH_SOURCE_SQL}) f USING (session_id)
+), t AS (
+  SELECT c.session_id, t.url_source, count(t.url_source) OVER (PARTITION BY c.session_id) AS n_touches
+  FROM v c LEFT JOIN v t ON t.client_id = c.client_id AND t.moment <= c.moment AND t.url_source IS NOT NULL
+  WHERE c.converted = 1)
+SELECT url_source, sum(1.0::DOUBLE / greatest(n_touches, 1)) AS credit, count(DISTINCT session_id)::BIGINT AS n_conversions
+FROM t GROUP BY 1
+"""
+
+
+def attribute_conversions(sessions: DataFrame, hits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Shares each conversion equally among the visitor's visits up to it that came from a URL source.
+
+    A visit's share of all later conversions is a running sum from the visitor's last visit
+    backwards, so visits never meet each other in a join. Visits of one second are summed first.
+    A conversion without such visits goes to the null source.
+    """
+    source = F.col("first_source")
+    for alias, target in settings.source_aliases:
+        source = F.when(F.col("first_source") == alias, target).otherwise(source)
+    moment = ["client_id", "visit_date", "visit_time"]
+    visits = materialize(
+        _labelled_sessions(sessions, hits, settings)
+        .join(first_touch_source(hits, settings).select("session_id", source.alias("url_source")), "session_id", "left")
+        .groupBy(*moment, "url_source")
+        .agg(F.count("*").alias("n_visits"), F.coalesce(F.sum("is_action"), F.lit(0)).alias("n_converted")))
+    moments = visits.groupBy(*moment).agg(
+        F.sum(F.when(F.col("url_source").isNotNull(), F.col("n_visits")).otherwise(0)).alias("n_touches"),
+        F.sum("n_converted").alias("n_converted"))
+    forward = Window.partitionBy("client_id").orderBy("visit_date", "visit_time")
+    backward = Window.partitionBy("client_id").orderBy(F.desc("visit_date"), F.desc("visit_time"))
+    shared = moments.withColumn("touches_so_far", F.sum("n_touches").over(forward)).withColumn(
+        "share", F.when(F.col("touches_so_far") > 0, F.col("n_converted") / F.col("touches_so_far")).otherwise(0.0))
+    later = shared.select(*moment, F.sum("share").over(backward).alias("share_of_later"),
+                          F.sum("n_converted").over(backward).alias("converted_later"))
+    touches = visits.where(F.col("url_source").isNotNull()).join(later, moment).groupBy("url_source", "client_id").agg(
+        F.sum(F.col("n_visits") * F.col("share_of_later")).alias("credit"), F.max("converted_later").alias("n_conversions"))
+    direct = shared.where("touches_so_far = 0").select(
+        F.lit(None).cast("string").alias("url_source"), "client_id", F.col("n_converted").cast("double").alias("credit"),
+        F.col("n_converted").alias("n_conversions"))
+    return (touches.unionByName(direct).groupBy("url_source")
+            .agg(F.sum("credit").alias("credit"), F.sum("n_conversions").alias("n_conversions")).where("n_conversions > 0"))
+
+
+SIMILAR_VEHICLES_SQL = f"""
+WITH v AS (SELECT DISTINCT session_id, vehicle FROM ({ENRICHED_HITS_SQL})
+           WHERE vehicle IS NOT NULL AND session_id NOT IN (SELECT session_id FROM ({CRAWLER_SESSIONS_SQL}))),
+     n AS (SELECT vehicle, count(*) AS n FROM v GROUP BY 1),
+     p AS (SELECT a.vehicle, b.vehicle AS other_vehicle, count(*)::BIGINT AS n_both
+           FROM v a JOIN v b USING (session_id) WHERE a.vehicle <> b.vehicle GROUP BY 1, 2),
+     s AS (SELECT p.*, n_both::DOUBLE / (a.n + b.n - n_both) AS similarity
+           FROM p JOIN n a ON a.vehicle = p.vehicle JOIN n b ON b.vehicle = p.other_vehicle)
+SELECT vehicle, rank::INTEGER AS rank, other_vehicle, n_both, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY vehicle ORDER BY similarity DESC, n_both DESC, other_vehicle) AS rank FROM s)
+WHERE rank <= 5
+"""
+
+
+def similar_vehicles(hits: DataFrame, top: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``top`` vehicles most often viewed by the same sessions as each vehicle (Jaccard similarity).
+
+    Crawlers are left out first, so a session has fewer hits than marks a crawler and its pairs
+    are bounded. Pairs are made inside the session's row and counted once per pair of vehicles.
+    """
+    viewed = (enrich_hits(hits, settings, keep=["session_id"]).where(F.col("vehicle").isNotNull())
+              .join(crawler_sessions(hits, settings=settings).select("session_id"), "session_id", "left_anti")
+              .groupBy("session_id").agg(F.array_sort(F.collect_set("vehicle")).alias("vehicles")))
+    viewed = materialize(viewed)
+    own = viewed.select(F.explode("vehicles").alias("vehicle")).groupBy("vehicle").agg(F.count("*").alias("n"))
+    both = (viewed.where(F.size("vehicles") > 1).select("vehicles", F.posexplode("vehicles").alias("place", "a"))
+            .select("a", F.explode(F.expr("slice(vehicles, place + 2, size(vehicles))")).alias("b"))
+            .groupBy("a", "b").agg(F.count("*").alias("n_both")))
+    alike = (both.join(own.select(F.col("vehicle").alias("a"), F.col("n").alias("n_a")), "a")
+             .join(own.select(F.col("vehicle").alias("b"), F.col("n").alias("n_b")), "b")
+             .withColumn("similarity", F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))))
+    each_way = alike.select(F.inline(F.array(
+        F.struct(F.col("a").alias("vehicle"), F.col("b").alias("other_vehicle"), "n_both", "similarity"),
+        F.struct(F.col("b").alias("vehicle"), F.col("a").alias("other_vehicle"), "n_both", "similarity"))))
+    best = Window.partitionBy("vehicle").orderBy(F.desc("similarity"), F.desc("n_both"), "other_vehicle")
+    return (each_way.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("vehicle", "rank", "other_vehicle", "n_both", "similarity"))

@@ -91,12 +91,10 @@ CHECKS = ("duplicate_row", "repeated_hit_number", "late", "no_session", "null_ac
 
 
 def duplicate_hit_copies(hits: DataFrame) -> DataFrame:
-    """Every copy of a hit row after the first, for quarantine: (row_id, n_extra_copies)."""
-    return (
-        hits.groupBy("row_id")
-        .agg((F.count(F.lit(1)) - 1).alias("n_extra_copies"))
-        .where(F.col("n_extra_copies") > 0)
-    )
+    """Every copy of a hit row after the first, with all its columns, for quarantine."""
+    extra = hits.groupBy("row_id").agg((F.count("*") - 1).cast("int").alias("n_extra")).where("n_extra > 0")
+    repeated = hits.join(extra, "row_id").dropDuplicates(["row_id"])
+    return repeated.select(F.inline(F.array_repeat(F.struct(*hits.columns), F.col("n_extra"))))
 
 
 def validate_hits(hits: DataFrame, sessions: DataFrame) -> DataFrame:

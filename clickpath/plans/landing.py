@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickpath import runtime
 from clickpath.operators import features
 from clickpath.plans.model import predict_sessions, saved_model_folder
-from clickpath.sources import landing, outputs, prediction_log
+from clickpath.sources import history, landing, outputs, prediction_log
 from clickpath.sources.tables import Tables
 
 DAY = ("feed", "batch_date")
@@ -56,9 +56,12 @@ def daily_batches(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, Da
 
 
 def score_days(spark: SparkSession, files: DataFrame, model_folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(predictions with feed and batch_date, days, problems) for every scorable delivered day."""
+    """(predictions with feed and batch_date, days, problems) for every scorable delivered day.
+
+    The predictions are written once, as the jobs read them more than once.
+    """
     sessions, hits, days, problems = daily_batches(files)
-    preds = predict_sessions(spark, sessions, hits, model_folder, batch_keys=DAY)
+    preds = runtime.materialize(predict_sessions(spark, sessions, hits, model_folder, batch_keys=DAY))
     return preds, days, problems
 
 
@@ -121,6 +124,14 @@ def resume_daily_scoring(spark: SparkSession, files: DataFrame, model_folder: st
     return days.join(completed_days(spark, out_dir), list(DAY), "left")
 
 
+def load_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Loads all deliveries beside the exported tables and summarizes the history they make."""
+    t = Tables(spark, root)
+    loaded = history.History(t.ga_sessions, t.ga_hits, runtime.run_folder(spark, "history"))
+    history.load_deliveries(loaded, t.landing_files)
+    return history.history_summary(loaded)
+
+
 def stage_feature_tables(spark: SparkSession, sessions: DataFrame, hits: DataFrame, run_path: str) -> DataFrame:
     """Persists hit features, labels and the feature table under ``run_path``; returns the read-back table."""
     base = run_path.rstrip("/")

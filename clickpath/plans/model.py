@@ -140,11 +140,15 @@ def load_model_job(spark: SparkSession, root: str, model_name: str = "last") ->
     return load_feature_list(Tables(spark, root).model_features, model_name)
 
 
-def predict_sessions(spark: SparkSession, sessions: DataFrame, hits: DataFrame, model_folder: str,
-                     model_name: str = "last", batch_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Loads a saved model, builds the batch's features (pruned within the batch) and scores them."""
+def predict_sessions(spark: SparkSession, sessions: DataFrame, hits: DataFrame, model_folder: str, model_name: str = "last",
+                     batch_keys: tuple[str, ...] = (), prune_sources: bool = True) -> DataFrame:
+    """Loads a saved model, builds the batch's features and scores them.
+
+    URL sources are pruned within the batch, as in training. Without ``prune_sources`` all sources that
+    the model knows count, and a session's prediction doesn't depend on what else is in the batch.
+    """
     model, _, _ = boosting.load_model(spark, model_folder, model_name)
-    built = features.build_features(sessions, hits, batch_keys=list(batch_keys))
+    built = features.build_features(sessions, hits, batch_keys=list(batch_keys), prune_sources=prune_sources)
     return boosting.score(model, built, keep=batch_keys)
 
 
@@ -153,6 +157,30 @@ def predict_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return predict_sessions(spark, t.ga_sessions, t.ga_hits, saved_model_folder(spark, root))
 
 
+def score_by_model_sources_job(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions that are the same for a session scored alone, with its day or with all others."""
+    return predict_sessions(spark, *checked_tables(spark, root), saved_model_folder(spark, root), prune_sources=False)
+
+
+def write_wide_features(spark: SparkSession, built: DataFrame, feature_table: DataFrame, path: str, model_name: str = "last") -> DataFrame:
+    """Writes a feature table with one column per feature of a saved model, and reads it back.
+
+    The rows returned gather the source, vehicle and brand columns in ``rates``, in the model's order.
+    """
+    columns = features.feature_columns(load_feature_list(feature_table, model_name))
+    wide = features.wide_features(built, columns)
+    wide.write.parquet(path)
+    names = [name for name, _ in columns]
+    rates = F.array(*(F.col(f"`{name}`") for name in names)).cast("array<double>")
+    written = spark.read.schema(wide.schema).parquet(path)
+    return written.select(*(c for c in written.columns if c not in names), rates.alias("rates"))
+
+
+def wide_feature_table_job(spark: SparkSession, root: str) -> DataFrame:
+    return write_wide_features(spark, batch_features(spark, root), Tables(spark, root).model_features,
+                               runtime.run_folder(spark, "wide_features"))
+
+
 def score_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     """Scores the batch's feature table with the loaded model; ``is_action`` is present and ignored."""
     model, _, _ = boosting.load_model(spark, saved_model_folder(spark, root), "last")

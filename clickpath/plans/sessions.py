@@ -109,3 +109,12 @@ def crawler_sessions_job(spark: SparkSession, root: str) -> DataFrame:
 def session_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.session_funnel(t.ga_sessions, t.ga_hits)
+
+
+def attribute_conversions_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.attribute_conversions(t.ga_sessions, t.ga_hits)
+
+
+def similar_vehicles_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.similar_vehicles(Tables(spark, root).ga_hits)

@@ -115,7 +115,7 @@ def test_cut_scores_equal_refitted_cut_models(spark):
     full, _ = boosting.hold_out_fit(prep, params)
     from_trees = boosting.cut_f1(full, prep.test_vec, [2, 4, 6])
     for k in (2, 4, 6):
-        refitted = boosting._f1(boosting.cut_model(prep, params, full, k).transform(prep.test_vec))
+        refitted = boosting.f1(boosting.cut_model(prep, params, full, k).transform(prep.test_vec))
         assert from_trees[k] == pytest.approx(refitted)
     boosting.release(prep)
 
