@@ -196,6 +196,25 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.mapInArrow(encode, schema)
 
 
+def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """``(doc_id, text)`` from the ``token_ids`` that ``encode_texts`` makes; null ids give null, none an empty text.
+
+    The vocabulary drops white space and case, so words come back in lower case and tokens parted by spaces.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spec = json.loads(shared.value)
+        tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        for batch in batches:
+            texts = [None if ids is None else " ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
+                     for ids in batch.column("token_ids").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    encoded = encoded.select("doc_id", "token_ids")
+    return encoded.mapInArrow(decode, encoded.drop("token_ids").schema.add("text", "string"))
+
+
 def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """``encode_texts`` plus ``n_tokens`` and digests; the tokenizer file lies in ``folder`` or in TOKENIZER_DIR."""
     vocabulary = read_vocabulary(docs.sparkSession, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))

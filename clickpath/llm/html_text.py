@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath.sources.tables import read_table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>?""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]*)))?""")
 NOTED = re.compile("hidden|style|start|open", re.I)
 HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
@@ -25,6 +26,7 @@ RAW = set("script style textarea title xmp noembed noframes".split())
 # Raw content that is shown as it was written.
 WRITTEN = {"textarea", "xmp"}
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre xmp figure fieldset".split())
+LISTS = {"ul", "ol"}
 # Elements with lines of their own that may stand inside a paragraph.
 CONTROLS = {"option", "optgroup", "textarea"}
 BLOCKS = PARAGRAPHS | CONTROLS | set(
@@ -56,6 +58,8 @@ class _Flow:
     def __init__(self) -> None:
         self.parts: list[str] = []
         self.lines, self.space, self.indent = 0, False, ""
+        # Only a list item's mark stands on this line so far.
+        self.marked = False
 
     def add(self, text: str, exact: bool = False) -> None:
         words = text if exact else " ".join(text.split())
@@ -64,10 +68,10 @@ class _Flow:
             return
         if self.parts and self.lines:
             self.parts.append("\n" * self.lines + self.indent)
-        elif self.parts and not exact and (self.space or text[0].isspace()):
+        elif self.parts and not exact and not self.marked and (self.space or text[0].isspace()):
             self.parts.append(" ")
         self.parts.append(words.replace("\n", "\n" + self.indent) if exact else words)
-        self.lines, self.space = 0, not exact and text[-1].isspace()
+        self.lines, self.space, self.marked = 0, not exact and text[-1].isspace(), False
 
     def gap(self, lines: int) -> None:
         self.lines, self.space = max(self.lines, lines), False
@@ -79,7 +83,7 @@ class _Flow:
 class _Element:
     def __init__(self, name: str, hidden: bool, flow: _Flow):
         self.name, self.hidden, self.flow = name, hidden, flow
-        self.drawing = False
+        self.drawing = self.exact = False
         self.indent, self.count = flow.indent, 0
         self.rows: list[list[str]] = []
 
@@ -99,11 +103,13 @@ class PageRenderer:
     def __init__(self) -> None:
         self.flow = _Flow()
         self.open: list[_Element] = []
+        self.n_open: Counter[str] = Counter()
 
     def close(self, at: int) -> None:
         """Closes the element at position ``at`` and all inside it."""
         while len(self.open) > at:
             element = self.open.pop()
+            self.n_open[element.name] -= 1
             if element.name in ("td", "th") and element.flow is not self.flow:
                 cell, self.flow = self.flow.text(), element.flow
                 table = next((e for e in reversed(self.open) if e.name == "table"), None)
@@ -114,11 +120,13 @@ class PageRenderer:
                 self.flow.gap(2)
                 self.flow.add(_aligned(element.rows), exact=True)
             self.flow.indent = element.indent
-            if element.name in BLOCKS and not element.hidden:
+            if element.name in BLOCKS and not element.hidden and (element.name == "li" or not self.flow.marked):
                 self.flow.gap(2 if element.name in PARAGRAPHS else 1)
 
     def end_implied(self, names: set[str], limits: set[str]) -> None:
         lowest = None
+        if not any(self.n_open[name] for name in names):
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at].name in limits:
                 break
@@ -152,28 +160,31 @@ class PageRenderer:
                 self.flow.gap(self.flow.lines + 1 if name == "br" and self.flow.lines < 2 else 1)
             return
         element = _Element(name, hidden, self.flow)
-        element.drawing = drawing
+        element.drawing, element.exact = drawing, name == "pre" or name in WRITTEN or bool(inside and inside.exact)
         self.open.append(element)
+        self.n_open[name] += 1
         if hidden:
             return
         if name in BLOCKS:
-            nested = name in ("ul", "ol") and any(e.name == "li" for e in self.open[:-1])
-            self.flow.gap(2 if name in PARAGRAPHS and not nested else 1)
+            nested = name in LISTS and self.n_open["li"]
+            if name in LISTS or name == "li" or not self.flow.marked:
+                self.flow.gap(2 if name in PARAGRAPHS and not nested else 1)
         if name == "ol":
             element.count = int(found[0]) - 1 if (found := re.match("[0-9]{1,9}", attributes.get("start", "").strip())) else 0
         elif name == "li":
-            parent = next((e for e in reversed(self.open[:-1]) if e.name in ("ul", "ol")), None)
+            parent = next((e for e in reversed(self.open[:-1]) if e.name in LISTS), None)
             mark = "- "
             if parent and parent.name == "ol":
                 parent.count += 1
                 mark = f"{parent.count}. "
             self.flow.add(mark, exact=True)
+            self.flow.marked = True
             self.flow.indent += " " * len(mark)
         elif name in ("blockquote", "dd"):
             self.flow.indent += "  "
         elif name == "tr" and (table := next((e for e in reversed(self.open) if e.name == "table"), None)):
             table.rows.append([])
-        elif name in ("td", "th") and any(e.name == "table" for e in self.open):
+        elif name in ("td", "th") and self.n_open["table"]:
             self.flow = _Flow()
 
     def render(self, page: str) -> str:
@@ -189,9 +200,8 @@ class PageRenderer:
             if not tag[1] and name not in IN_HEAD:
                 self.end_head()
             if tag[1]:
-                found = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].name == name), None)
-                if found is not None:
-                    self.close(found)
+                if self.n_open[name]:
+                    self.close(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i].name == name))
                 elif name == "p":
                     self.flow.gap(2)
             elif name in RAW:
@@ -206,7 +216,7 @@ class PageRenderer:
                 at = end.end() if end else len(page)
             else:
                 self.start(name, tag[3])
-                if tag[3].endswith("/") and self.open and self.open[-1].name == name and any(e.name == "svg" for e in self.open):
+                if tag[3].endswith("/") and self.open and self.open[-1].name == name and self.n_open["svg"]:
                     self.close(len(self.open) - 1)
         self.close(0)
         return self.flow.text()
@@ -215,7 +225,7 @@ class PageRenderer:
         if raw.strip():
             self.end_head()
         if raw and not (self.open and self.open[-1].hidden):
-            self.flow.add(html.unescape(raw), exact=any(e.name == "pre" or e.name in WRITTEN for e in self.open))
+            self.flow.add(html.unescape(raw), exact=bool(self.open) and self.open[-1].exact)
 
 
 def page_text(page: str | None) -> str:

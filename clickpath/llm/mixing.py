@@ -49,6 +49,12 @@ def _running(rows: DataFrame, keys: list[str], chunk: str, order: list[Column],
             .withColumn(name, F.col("chunk_start") + F.coalesce(F.sum(value).over(inside), F.lit(0))).drop("chunk_start"))
 
 
+def _block_of(place: str) -> Column:
+    """The block that holds a word of a source, by whole numbers that stay below the source's size."""
+    return F.expr(f"CASE WHEN {place} < longer * (block_size + 1) THEN ({place}) div (block_size + 1) "
+                  f"ELSE longer + ({place} - longer * (block_size + 1)) div block_size END")
+
+
 def mix_schedule(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """``(targets, pieces)`` for rows ``(row, source, size)``.
 
@@ -60,7 +66,11 @@ def mix_schedule(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[Data
         source_targets(sizes)
         .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
         .withColumn("words", F.round("target").cast("long"))
-        .withColumn("slots", F.when(F.col("source_size") > 0, F.ceil(F.col("words") * F.col("blocks") / F.col("source_size"))).otherwise(0)))
+        # Blocks differ by one word at most: the first ``longer`` ones have one more than the others.
+        .withColumn("block_size", F.expr("source_size div nullif(blocks, 0)")).withColumn("longer", F.expr("source_size % nullif(blocks, 0)"))
+        .withColumn("rest", F.expr("words % nullif(source_size, 0)"))
+        .withColumn("slots", F.coalesce(F.expr("words div nullif(source_size, 0)") * F.col("blocks")
+                                        + F.when(F.col("rest") > 0, _block_of("rest - 1") + 1).otherwise(0), F.lit(0))))
     n_rows, n_slots = sizes.count(), targets.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
 
     # The shuffled stream of each source; a chunk is a range of hashes with about a thousand documents.
@@ -88,21 +98,17 @@ def mix_schedule(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[Data
                .select("source", F.explode(F.sequence(F.col("drawn"), F.col("slots") - 1)).alias("nth"))
                .select((F.lit(n_slots) + F.col("nth")).alias("slot"), "source", "nth"))
     chosen = ranked.unionByName(missing).join(targets, "source")
-    edge = F.floor(F.col("block") * F.col("source_size") / F.col("blocks"))
-    after = F.floor((F.col("block") + 1) * F.col("source_size") / F.col("blocks"))
+    start_of = lambda block: block * F.col("block_size") + F.least(block, F.col("longer"))
     taken = (chosen.where("nth < slots")
-             .select("slot", "source", "source_size", "blocks", "words", (F.col("nth") % F.col("blocks")).alias("block"),
-                     F.floor(F.col("nth") / F.col("blocks")).alias("pass"))
-             .withColumn("from", edge).withColumn("left", F.col("words") - F.col("pass") * F.col("source_size"))
-             .withColumn("to", F.least(after, "left")).where("to > from")
+             .select("slot", "source", "source_size", "block_size", "longer", "words", (F.col("nth") % F.col("blocks")).alias("block"),
+                     F.expr("nth div blocks").alias("pass"))
+             .withColumn("from", start_of(F.col("block"))).withColumn("left", F.col("words") - F.col("pass") * F.col("source_size"))
+             .withColumn("to", F.least(start_of(F.col("block") + 1), "left")).where("to > from")
              .select("slot", "source", "block", "from", "to"))
 
-    # A word's block is found by division; the neighbours on both sides absorb the rounding.
-    guess = lambda at: F.floor(at * F.col("blocks") / F.col("source_size"))
-    parts = (streamed.join(targets.select("source", "source_size", "blocks"), "source")
-             .select("row", "source", "start", (F.col("start") + F.col("size")).alias("end"), F.explode(F.sequence(
-                 F.greatest(guess(F.col("start")) - 1, F.lit(0)),
-                 F.least(guess(F.col("start") + F.col("size") - 1) + 1, F.col("blocks") - 1))).alias("block")))
+    parts = (streamed.join(targets.select("source", "block_size", "longer"), "source")
+             .select("row", "source", "start", (F.col("start") + F.col("size")).alias("end"),
+                     F.explode(F.sequence(_block_of("start"), _block_of("start + size - 1"))).alias("block")))
     pieces = (parts.join(taken, ["source", "block"])
               .withColumn("words", F.least("end", "to") - F.greatest("start", "from")).where("words > 0")
               .select("slot", "source", "row", "words"))
@@ -142,9 +148,11 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def draw_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each document as often as its words were taken, to the nearest whole."""
+    """``docs`` as the mix takes them: each document as often as its words were taken, to the nearest whole.
+
+    Rows keep all their columns, whatever their names.
+    """
     copies = (mixed_documents(docs).where("taken > 0").groupBy(F.col("row").alias("drawn_row"))
               .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("drawn_copies")).where("drawn_copies > 0"))
-    keyed = docs.withColumn("drawn_key", F.xxhash64("doc_id", "text", "source"))
-    return (keyed.join(copies, F.col("drawn_key") == F.col("drawn_row"))
-            .withColumn("drawn_copy", F.explode(F.array_repeat(F.lit(0), F.col("drawn_copies")))).select(*docs.columns))
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text", "source").alias("drawn_row"))
+    return keyed.join(copies, "drawn_row").select("document", F.explode(F.array_repeat(F.lit(0), F.col("drawn_copies")))).select("document.*")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.llm.components import connected_components
+from clickpath.llm.joins import join_counted
 from clickpath.llm.words import blocks, constants, mix, shingle_hashes, word_hashes
 from clickpath.runtime import materialize
 from clickpath.sources.tables import read_table
@@ -196,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sketches = materialize(sketch_documents(docs))
     classes = (sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-               .agg(F.min("doc_id").alias("first_id"), F.any_value("collections").alias("collections")))
+               .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.any_value("collections").alias("collections")))
     # Numbers follow a range sort, so the class that shares most with others has the lowest.
     linked = materialize(
         _candidates(classes)
@@ -221,8 +222,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = names.join(classes.select("set_a", "set_b", "first_id"), ["set_a", "set_b"])
     smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest"))
     component = named.join(smallest, "component").select("set_a", "set_b", "smallest")
-    own = classes.select("set_a", "set_b", "first_id").join(component, ["set_a", "set_b"], "left")
-    return (sketches.join(own, ["set_a", "set_b"], "left")
+    own = materialize(classes.select("set_a", "set_b", "first_id", "n").join(component, ["set_a", "set_b"], "left"))
+    return (join_counted(sketches.select("doc_id", "n_shingles", "set_a", "set_b"), own, ["set_a", "set_b"])
             .withColumn("component_id", F.coalesce("smallest", "first_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))

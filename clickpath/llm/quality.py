@@ -52,7 +52,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000, dicti
     """Learns dictionaries and calibration from at most ``per_class`` documents of each class.
 
     Half of the sample builds the dictionaries, the other half calibrates the score. Classes weigh
-    as often as they occur in ``labels``. Without labels of both classes every score is 0.5.
+    as often as they occur in ``labels``, fold 0 left out. Without labels of both classes every score is 0.5.
     """
     rows = labelled_sample(docs, labels, "quality", FOLDS, per_class).collect()
     rows.sort(key=lambda r: (r.doc_id, r.text))
@@ -64,7 +64,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000, dicti
     x = np.array([tool.features(t) for v in (0, 1) for t in halves[v][1::2]])
     y = np.repeat([0.0, 1.0], [len(halves[v][1::2]) for v in (0, 1)])
     weights = fit_logistic(x, y)
-    counts = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
+    taught = labels.where(fold(F.col("doc_id"), FOLDS) != 0)
+    counts = {r.quality: r["count"] for r in taught.groupBy("quality").count().collect()}
     # The sample is balanced differently from the labels; the intercept takes the true odds.
     weights[-1] += np.log(counts[1] / counts[0]) - np.log(y.sum() / (len(y) - y.sum()))
     return QualityModel(good, bad, tuple(map(float, weights)))
@@ -93,6 +94,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents whose quality score reaches the threshold, unchanged."""
+    """The documents whose quality score reaches the threshold, unchanged whatever columns they have."""
     model = fit_quality(docs, read_table(spark, root, "labels"))
-    return score_quality(docs, model).where(F.col("quality_score") >= THRESHOLD).select(*docs.columns)
+    scored = score_quality(docs.select("text", F.struct("*").alias("document")), model)
+    return scored.where(F.col("quality_score") >= THRESHOLD).select("document.*")

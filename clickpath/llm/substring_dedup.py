@@ -107,13 +107,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
     later = materialize(runs.join(repeated, "run").where("doc_id > keeper")
                         .groupBy(F.col("doc_id").alias("later_id")).agg(F.collect_set("run").alias("later_runs")))
-    docs = docs.drop("n_words", "removed_words", "later_id", "later_runs")
-    joined = docs.join(later, docs["doc_id"].cast("long") == later["later_id"], "left").drop("later_id")
+    # Other columns travel packed, so that none can clash with those added here.
+    names = [c for c in docs.columns if c not in ("n_words", "removed_words")]
+    packed = docs.select(F.col("doc_id").cast("long").alias("later_id"), "text", F.struct(*(c for c in names if c != "text")).alias("others"))
+    joined = packed.join(later, "later_id", "left")
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, removed = batch.column("text").to_pylist(), [], []
-            known, identified = batch.column("later_runs"), batch.column("doc_id").is_valid()
+            known, identified = batch.column("later_runs"), batch.column("later_id").is_valid()
             for first, end, raw, bounds in blocks(batch.column("text")):
                 cuts, text_of, run_begin, run_end, found, starts = sentence_runs(raw, bounds)
                 edges = np.searchsorted(text_of, np.arange(end - first + 1))
@@ -148,15 +150,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             yield (kept.append_column("n_words", pa.array(counts, pa.int64()))
                    .append_column("removed_words", pa.array(removed, pa.int64())))
 
-    return joined.mapInArrow(shorten, docs.select("*").schema.add("n_words", "long").add("removed_words", "long"))
+    shortened = joined.mapInArrow(shorten, packed.select("*").schema.add("n_words", "long").add("removed_words", "long"))
+    return shortened.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in names), "n_words", "removed_words")
 
 
 def keep_new_text(docs: DataFrame) -> DataFrame:
     """``docs`` with shortened texts and true ``n_chars``; rows that lose their whole text are left out."""
-    shortened = remove_repeated_passages(docs).where("removed_words = 0 or length(text) > 0")
-    if "n_chars" in docs.columns:
-        shortened = shortened.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return shortened.select(*docs.columns)
+    packed = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("others"))
+    shortened = remove_repeated_passages(packed).where("removed_words = 0 or length(text) > 0")
+    columns = {c: F.col("text") if c == "text" else F.col("others")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(columns["n_chars"])
+    return shortened.select(*(column.alias(c) for c, column in columns.items()))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -20,11 +20,12 @@ OPENING, CLOSING = "\"“„«", "\"”“»"
 STEM = "*"
 
 
-def learn_lexicon(sample: DataFrame, min_docs: int = 3, min_lift: float = 20.0, max_terms: int = 2000) -> list[str]:
+def learn_lexicon(sample: DataFrame, min_docs: int = 3, min_lift: float = 20.0) -> list[str]:
     """Words and stems (ending in ``*``) that mark toxic documents of a labelled sample.
 
     An entry is in at least ``min_docs`` and 1% of the toxic documents and ``min_lift`` times as
     frequent there as in clean ones. A stem stands for a family of words none of which dominates.
+    No entry is left out; their number is bounded by that of the distinct words in the toxic sample.
     """
     words = sample.select("doc_id", "label", F.explode(F.array_distinct(
         F.expr(r"regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]{4,}', 0)"))).alias("word"))
@@ -38,7 +39,7 @@ def learn_lexicon(sample: DataFrame, min_docs: int = 3, min_lift: float = 20.0,
     counted = (entries.groupBy("entry").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
                .where((F.col("toxic") >= max(min_docs, 0.01 * toxic))
                       & (F.col("toxic") / toxic >= min_lift * (F.col("clean") + 0.3) / clean))
-               .orderBy(F.desc("toxic"), F.desc(F.length("entry")), "entry").limit(6 * max_terms).collect())
+               .orderBy(F.desc("toxic"), F.desc(F.length("entry")), "entry").collect())
     words = {r.entry: r.toxic for r in counted if not r.entry.endswith(STEM)}
     stems: list[str] = []
     for row in (r for r in counted if r.entry.endswith(STEM)):
@@ -47,7 +48,7 @@ def learn_lexicon(sample: DataFrame, min_docs: int = 3, min_lift: float = 20.0,
         if not dominant and not any(stem.startswith(s) or s.startswith(stem) for s in stems):
             stems.append(stem)
     kept = [w for w in words if not any(w.startswith(s) for s in stems)]
-    return (kept + [s + STEM for s in stems])[:max_terms]
+    return kept + [s + STEM for s in stems]
 
 
 class TermAutomaton:

@@ -131,3 +131,11 @@ def test_fingerprints_estimate_and_merge(spark, texts):
         assert r.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0, abs=0.15)
         assert r.within == pytest.approx(len(a & b) / len(a) if a else 1.0, abs=0.2)
         assert r.n == pytest.approx(len(a), rel=0.3) and len(r.x) == min(len(a), fingerprints.SIZE)
+
+
+def test_shortened_documents_keep_columns_of_any_name(spark):
+    text = " ".join(" ".join(words(700 + i, 10)) + "." for i in range(6))
+    docs = spark.createDataFrame([(1, "a", text, 5, 0), (2, "b", "Own. " + text, 7, 0)], "n_words int, later_id string, text string, doc_id int, n_chars int")
+    kept = substring_dedup.keep_new_text(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "a", text, 5, 0), (2, "b", "Own.", 7, 4)]

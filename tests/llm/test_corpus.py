@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -29,6 +30,24 @@ def test_mix_meets_targets_and_repeats_at_most_thrice(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_of_very_large_sources(spark):
+    sizes = spark.createDataFrame([(i, "ab"[i % 2], 10**15 + i) for i in range(8)], "row long, source string, size long")
+    targets, pieces = mixing.mix_schedule(sizes, block_words=10**12)
+    taken = {r.source: r.words for r in pieces.groupBy("source").agg({"words": "sum"}).withColumnRenamed("sum(words)", "words").collect()}
+    assert taken == {r.source: pytest.approx(r.target, abs=2) for r in targets.collect()} and len(taken) == 2
+
+
+def test_drawn_documents_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "w " * 9, "a", f"k{i}") for i in range(5)], "doc_id long, text string, source string, drawn_row string")
+    assert {r.drawn_row for r in mixing.draw_documents(docs).collect()} <= {f"k{i}" for i in range(5)}
+
+
+def test_unclosed_elements_cost_no_more_each():
+    start = time.process_time()
+    assert len(page_text("<b>x <i>y</z> " * 40_000).split()) == 80_000
+    assert time.process_time() - start < 20
+
+
 def test_encoding_equals_the_tokenizers_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
@@ -42,6 +61,18 @@ def test_encoding_equals_the_tokenizers_library():
         assert decoded == known.decode(want, skip_special_tokens=False)
 
 
+def test_stored_ids_decode_as_the_tokenizers_library_decodes_them(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
+    known, vocabulary = tokenizers.Tokenizer.from_file(path), bpe.read_vocabulary(spark, path)
+    docs = spark.createDataFrame([(1, "Hello, WORLD's 42! 日本"), (2, "a<|endoftext|>b"), (3, None), (4, "")], "doc_id long, text string")
+    encoded = bpe.encode_texts(docs, vocabulary).select("doc_id", "token_ids")
+    found = {r.doc_id: r.text for r in bpe.decode_ids(encoded, vocabulary).collect()}
+    ids = {r.doc_id: np.frombuffer(r.token_ids, "<u4").tolist() for r in encoded.collect()}
+    assert found == {i: known.decode(x, skip_special_tokens=False) for i, x in ids.items()} and len(found[1]) > 20
+    assert bpe.decode_ids(encoded.limit(0), vocabulary).count() == 0
+
+
 def test_neighbours_are_mostly_the_true_ones(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(600, 32)) + 3 * rng.normal(size=(6, 32))[np.arange(600) % 6]
@@ -96,6 +127,9 @@ def test_scan_loses_nothing_in_a_tight_cluster():
     ("a<svg><title>no</title><defs><text>no</text></defs>no<path d='M0 0'/><g><text>b</text><text>c</text></g></svg> d", "a b c d"),
     ("<p>Say<textarea>x &lt;\n  y</textarea><select><option>one<option>two</select>", "Say\nx <\n  y\none\ntwo"),
     ("<dialog>no</dialog><dialog open>yes</dialog><xmp><b>&amp;</xmp>", "yes\n\n<b>&amp;"),
+    ('<a href="x"">link one</a> text <a href="y">two</a>', "link one text two"), ("<p title=it's>Hello</p><p>don't</p>", "Hello\n\ndon't"),
+    ('<img alt = "a > b" src=x>shown<i class=\'>\'>too</i>', "showntoo"),
+    ("<ul><li><p>one</p><p>two</p><li> <div>three</div></li><li></li><li>four</ul>", "- one\n\n  two\n\n- three\n- \n- four"),
     ("<pre>x\n  y</pre>", "x\n  y"), ("</p></b><td>loose", "loose"), ("<div>" * 5000 + "deep", "deep")])
 def test_page_text(page, text):
     assert page_text(page) == text

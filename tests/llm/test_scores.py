@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickpath.llm import labelled as labelled_rows
 from clickpath.llm import language, quality, toxicity
 
 WORDS = {"en": "the of and with from this house river water green light under".split(),
@@ -43,6 +45,21 @@ def test_quality_parts_good_from_bad_and_keeps_every_row(labelled):
     assert right >= 0.95 * len(held_out)
 
 
+def test_held_out_labels_teach_nothing(labelled):
+    docs, labels = labelled
+    held_out = labelled_rows.fold(F.col("doc_id"), quality.FOLDS) == 0
+    changed = labels.withColumn("quality", F.when(held_out, 0).otherwise(F.col("quality")))
+    assert changed.exceptAll(labels).count() > 10
+    assert quality.fit_quality(docs, changed) == quality.fit_quality(docs, labels)
+
+
+def test_good_documents_keep_columns_of_any_name(labelled, tmp_path):
+    docs, labels = labelled
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = quality.keep_good(docs.sparkSession, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {r.quality_score for r in kept.collect()} == {"x"}
+
+
 def test_scores_without_labels_are_neutral(labelled):
     docs, labels = labelled
     none = labels.limit(0)
