@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,16 +56,15 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/clickpath/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is a local folder, else None."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet rows under ``path``, or none as long as nothing was written there."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def materialize(df, schema=None):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickpath.config import DEFAULTS, Settings
 from clickpath.functions import flag_action
-from clickpath.runtime import materialize
+from clickpath.runtime import materialize, read_written
 from clickpath.schemas import HIT_TABLE, SESSION_TABLE
 from clickpath.sources.landing import typed_records, parsed_documents
 
@@ -35,23 +35,14 @@ class History:
     def read(self, kind: str) -> DataFrame:
         """All rows of one table, exported and loaded."""
         exported = getattr(self, kind)
-        loaded = _read(exported.sparkSession, f"{self.folder}/{kind}", TABLES[kind])
+        loaded = read_written(exported.sparkSession, f"{self.folder}/{kind}", TABLES[kind])
         return exported.select(*TABLES[kind].names).unionByName(loaded.select(*TABLES[kind].names))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
-
-
 def _plan(history: History, documents: dict[str, DataFrame]) -> DataFrame:
     """Deliveries that are not loaded yet, each with its range of row ids; new ones are entered in the ledger."""
     spark, ledger = history.sessions.sparkSession, f"{history.folder}/planned"
-    planned, loaded = _read(spark, ledger, PLANNED), _read(spark, f"{history.folder}/loaded", LOADED)
+    planned, loaded = read_written(spark, ledger, PLANNED), read_written(spark, f"{history.folder}/loaded", LOADED)
     for kind, parsed in documents.items():
         new = parsed.where("problem is null").join(planned, ["path", "arrived_at"], "left_anti").select(
             F.lit(kind).alias("kind"), "path", "arrived_at", F.sha1("path").alias("file"), "batch_date", F.size("records").cast("long").alias("n_records"))
@@ -61,7 +52,7 @@ def _plan(history: History, documents: dict[str, DataFrame]) -> DataFrame:
         earlier = Window.orderBy("path", "arrived_at").rowsBetween(Window.unboundedPreceding, -1)
         first = F.lit(max(top + 1, given or 0)) + F.coalesce(F.sum("n_records").over(earlier), F.lit(0))
         materialize(new.withColumn("first_row_id", first)).write.mode("append").parquet(ledger)
-    return materialize(_read(spark, ledger, PLANNED).join(loaded, ["path", "arrived_at"], "left_anti"))
+    return materialize(read_written(spark, ledger, PLANNED).join(loaded, ["path", "arrived_at"], "left_anti"))
 
 
 def load_deliveries(history: History, files: DataFrame) -> None:

@@ -21,6 +21,7 @@ from clickpath.config import DEFAULTS, Settings
 from clickpath.functions import extract_vehicle, flag_action
 from clickpath.operators.blocks import source_block
 from clickpath.operators.hits import ENRICHED_HITS_SQL, enrich_hits
+from clickpath.runtime import read_written
 
 HITS_STREAM_SCHEMA = T.StructType(
     [
@@ -132,6 +133,9 @@ def current_vehicle_views(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+STAGED_HITS = "session_id string, url_source string, is_action int, _batch long, batch_date date"
+
+
 def daily_source_rates_sink(stage_dir: str, out_dir: str, settings: Settings = DEFAULTS):
     """foreachBatch writer that stages a batch's hits by export day and emits completed days.
 
@@ -144,34 +148,25 @@ def daily_source_rates_sink(stage_dir: str, out_dir: str, settings: Settings = D
         staged = enrich_hits(df, settings, keep=["batch_date", "session_id"]).select(
             "batch_date", "session_id", "url_source", "is_action"
         )
-        staged.write.mode("overwrite").parquet(f"{stage_dir}/_batch={batch_id}")
+        staged.write.mode("overwrite").partitionBy("batch_date").parquet(f"{stage_dir}/_batch={batch_id}")
         emit_completed_days(spark, stage_dir, out_dir, settings, final=False)
 
     return write
 
 
-def _emitted_days(spark: SparkSession, manifest: str) -> set:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(manifest)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return set()
-    return {r["batch_date"] for r in spark.read.parquet(manifest).select("batch_date").distinct().collect()}
-
-
 def emit_completed_days(spark: SparkSession, stage_dir: str, out_dir: str, settings: Settings = DEFAULTS,
                         final: bool = False) -> None:
     """Writes the source block of every staged day that is complete and not yet written.
 
-    All such days are computed in one plan keyed by day and written with dynamic partition
-    overwrite (a rerun rewrites a day whole); the emitted days are then recorded in a manifest,
-    which also covers days whose block is empty.
+    Hits are staged by export day, so only those of open days are read. All complete days are
+    computed in one plan keyed by day and written with dynamic partition overwrite (a rerun
+    rewrites a day whole); they are then recorded in a manifest, also where their block is empty.
     """
-    staged = spark.read.parquet(stage_dir).drop("_batch")
-    days = sorted(r["batch_date"] for r in staged.select("batch_date").distinct().collect())
-    complete = days if final else days[:-1]
     manifest = f"{stage_dir.rstrip('/')}__emitted"
-    done = _emitted_days(spark, manifest)
-    todo = [d for d in complete if d not in done]
+    done = [r["batch_date"] for r in read_written(spark, manifest, "batch_date date").distinct().collect()]
+    staged = read_written(spark, stage_dir, STAGED_HITS).drop("_batch").where(~F.col("batch_date").isin(done))
+    days = sorted(r["batch_date"] for r in staged.select("batch_date").distinct().collect())
+    todo = days if final else days[:-1]
     if not todo:
         return
     rows = staged.where(F.col("batch_date").isin(todo))
@@ -193,8 +188,7 @@ def run_daily_source_rates(spark: SparkSession, source: str, stage_dir: str, out
     _run(stream.writeStream.foreachBatch(daily_source_rates_sink(stage_dir, out_dir, settings)), checkpoint)
     emit_completed_days(spark, stage_dir, out_dir, settings, final=ended)
     schema = "session_id string, url_source string, rate double, batch_date date"
-    out = spark.read.schema(schema).parquet(out_dir)
-    return out.select("batch_date", "session_id", "url_source", "rate")
+    return read_written(spark, out_dir, schema).select("batch_date", "session_id", "url_source", "rate")
 
 
 SESSION_LABELS_SQL = f"""
