@@ -34,7 +34,7 @@ def class_test_counts(class_sizes: dict[int, int], test_size: float) -> dict[int
 
 
 def stratified_split(labelled: DataFrame, test_size: float = 0.2, seed: int = 42, label: str = "is_action",
-                     key: str = "session_id", buckets: int = 64) -> DataFrame:
+                     key: str = "session_id", buckets: int = 4096) -> DataFrame:
     """Adds ``split`` ('train' or 'test') to rows with a non-null label, keeping class proportions."""
     spark = labelled.sparkSession
     rows = labelled.where(F.col(label).isNotNull())
