@@ -2,7 +2,11 @@
 
 Each source's documents are shuffled by hash into one stream of words and cut into equal blocks.
 Slots of the mix get evenly spread points, which the cumulative targets map to sources; the n-th
-slot of a source takes its n-th block, starting over when the source is used up.
+slot of a source takes its n-th block, starting over when the source is used up. Read by slot, the
+blocks are the mix.
+
+Null and empty texts give the mix nothing; an empty table gives an empty mix. Equal rows count as one
+long text. Ties in the shuffle are settled by a hash of the row, so reruns agree.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickpath.llm.joins import join_counted
 from clickpath.runtime import materialize
 from clickpath.sources.tables import read_table
 
@@ -17,7 +22,7 @@ BLOCK_WORDS = 1024
 MOST_REPEATS = 3
 # 2^31 divided by the golden ratio, made odd: its multiples modulo 2^31 spread evenly.
 GOLDEN_STEP, PERIOD = 1327217885, 1 << 31
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE, WORD = r"[\x20\x09-\x0D]*", r"[^\x20\x09-\x0D]+"
 
 
 def source_targets(sizes: DataFrame, most_repeats: int = MOST_REPEATS) -> DataFrame:
@@ -58,8 +63,9 @@ def _block_of(place: str) -> Column:
 def mix_schedule(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """``(targets, pieces)`` for rows ``(row, source, size)``.
 
-    ``pieces`` has a row per slot and document part: ``(slot, source, row, words)``. Read by slot,
-    it is the mix; each source's words add up to its target to within one word.
+    ``pieces`` has a row per slot and document part: ``(slot, source, row, place, skip, words)``. The part
+    holds ``words`` words after the row's first ``skip``; ``place`` orders the parts of a slot. Each
+    source's words add up to its target to within one word.
     """
     session = sizes.sparkSession
     targets = materialize(
@@ -110,8 +116,9 @@ def mix_schedule(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[Data
              .select("row", "source", "start", (F.col("start") + F.col("size")).alias("end"),
                      F.explode(F.sequence(_block_of("start"), _block_of("start + size - 1"))).alias("block")))
     pieces = (parts.join(taken, ["source", "block"])
-              .withColumn("words", F.least("end", "to") - F.greatest("start", "from")).where("words > 0")
-              .select("slot", "source", "row", "words"))
+              .withColumn("place", F.greatest("start", "from"))
+              .withColumn("words", F.least("end", "to") - F.col("place")).where("words > 0")
+              .select("slot", "source", "row", "place", (F.col("place") - F.col("start")).alias("skip"), "words"))
     return targets.select("source", "source_size", "target"), pieces
 
 
@@ -127,13 +134,55 @@ def document_sizes(docs: DataFrame) -> DataFrame:
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
+def distinct_rows(sizes: DataFrame) -> DataFrame:
+    """``(row, source, size, copies)``: equal rows as one, with the words of all of them."""
+    return sizes.groupBy("row").agg(F.any_value("source").alias("source"), F.sum("size").alias("size"), F.count("*").alias("copies"))
+
+
+def split_words(text: Column) -> Column:
+    """The words of ``text``, each with the white space before it."""
+    return F.regexp_extract_all(text, F.lit(SPACE + WORD), F.lit(0))
+
+
+def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``(slot, source, text)``: the mix itself, a block of about ``block_words`` words for each slot.
+
+    A block joins parts of its source's shuffled documents, with an empty line between documents.
+    """
+    once = materialize(distinct_rows(document_sizes(docs)))
+    _, pieces = mix_schedule(once, block_words)
+    # Texts are cut into sections first, so that a very long one is not split again for every block.
+    width = F.lit(block_words)
+    sections = F.transform(F.array(split_words(F.col("text"))), lambda words: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(words) - 1) / width).cast("int")),
+        lambda n: F.slice(words, n * width + 1, width)))[0]
+    held = (docs.select(F.xxhash64("doc_id", "text", "source").alias("row"), "text").where(F.col("text").rlike(WORD))
+            .dropDuplicates(["row"]).select("row", F.posexplode(sections).alias("section", "held")))
+    # A part of a row that has copies may run over several of them.
+    parts = materialize(pieces.join(once.select("row", F.expr("size div copies").alias("length")), "row")
+             .withColumn("copy", F.explode(F.sequence(F.expr("skip div length"), F.expr("(skip + words - 1) div length"))))
+             .withColumn("from", F.greatest(F.expr("skip - copy * length"), F.lit(0)))
+             .withColumn("to", F.least(F.expr("skip + words - copy * length"), "length"))
+             .withColumn("section", F.explode(F.sequence(F.floor(F.col("from") / width).cast("int"),
+                                                         F.floor((F.col("to") - 1) / width).cast("int")))))
+    begin = F.greatest(F.col("from") - F.col("section") * width, F.lit(0)).cast("int")
+    end = F.least(F.col("to") - F.col("section") * width, width).cast("int")
+    text = F.concat(F.when(F.col("section") == F.floor(F.col("from") / width), "\n\n").otherwise(""),
+                    F.array_join(F.slice("held", begin + 1, end - begin), ""))
+    held = materialize(held.join(parts.groupBy("row", "section").agg(F.count("*").alias("n")), ["row", "section"]))
+    return (join_counted(parts, held, ["row", "section"])
+            .groupBy("slot", "source").agg(F.array_sort(F.collect_list(F.struct("place", "copy", "section", text.alias("text")))).alias("parts"))
+            .select("slot", F.when(F.col("source") != "~", F.substring("source", 2, 1 << 30)).alias("source"),
+                    F.substring(F.array_join("parts.text", ""), 3, (1 << 31) - 1).alias("text")))
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)``: how many of each document's words the mix takes.
 
     Equal rows are mixed as one text and share its words evenly.
     """
     sizes = materialize(document_sizes(docs))
-    once = sizes.groupBy("row").agg(F.any_value("source").alias("source"), F.sum("size").alias("size"), F.count("*").alias("copies"))
+    once = distinct_rows(sizes)
     targets, pieces = mix_schedule(once)
     taken = pieces.groupBy("row").agg(F.sum("words").alias("row_taken"))
     copies = once.where("copies > 1").select("row", "copies")
@@ -148,11 +197,16 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def draw_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each document as often as its words were taken, to the nearest whole.
+    """``docs`` as the mix takes them: each document as often as it was taken whole, then the part taken besides.
 
-    Rows keep all their columns, whatever their names.
+    Only documents at which a source's target ends have such a part, cut to its words. Rows keep all
+    their columns, whatever their names.
     """
-    copies = (mixed_documents(docs).where("taken > 0").groupBy(F.col("row").alias("drawn_row"))
-              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("drawn_copies")).where("drawn_copies > 0"))
+    drawn = (mixed_documents(docs).where("taken > 0").groupBy(F.col("row").alias("drawn_row"))
+             .agg(F.any_value("size").alias("size"), F.any_value("taken").alias("taken"))
+             .select("drawn_row", F.expr("explode(sequence(0, (taken - 1) div size))").alias("nth"), "size", "taken")
+             .select("drawn_row", F.least("size", F.expr("taken - nth * size")).cast("int").alias("words"), "size"))
     keyed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text", "source").alias("drawn_row"))
-    return keyed.join(copies, "drawn_row").select("document", F.explode(F.array_repeat(F.lit(0), F.col("drawn_copies")))).select("document.*")
+    text = F.col("document.text")
+    part = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(split_words(text), 1, F.col("words")), "")).otherwise(text)
+    return keyed.join(drawn, "drawn_row").select(F.col("document").withField("text", part).alias("document")).select("document.*")

@@ -119,16 +119,17 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, best: int = NEIGH
     """``(query_id, rank, vec_id, score)``: the ``best`` vectors found for each query, itself left out.
 
     Both tables are ``(vec_id, embedding)``. Scores are exact inner products in double precision;
-    ties go to the smaller id. Lists longer than ``GROUP`` rows, and longer queues of queries, are
+    ties go to the smaller id. Only vectors of the most common length take part (ties to the longer), as
+    others have no product with them; an empty table gives an empty result. Lists longer than ``GROUP`` rows, and longer queues of queries, are
     split, so no task holds a whole cluster.
     """
     vectors = materialize(usable_vectors(vectors))
-    queries = usable_vectors(queries)
-    n = vectors.count()
-    if not n:
+    common = vectors.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    if common is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    width, n = common
+    vectors, queries = (rows.where(F.size("embedding") == width) for rows in (vectors, usable_vectors(queries)))
     centroids = train_centroids(vectors, lists=int(np.ceil(np.sqrt(n))))
-    width = centroids.shape[1]
     rotation = np.linalg.qr(np.random.default_rng(1).normal(size=(width, width)))[0].astype(np.float32)
     stored = materialize(assign_lists(vectors, centroids))
     median, longest = np.zeros(len(centroids)), np.zeros(len(centroids))

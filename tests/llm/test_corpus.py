@@ -30,6 +30,42 @@ def test_mix_meets_targets_and_repeats_at_most_thrice(spark):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_blocks_of_the_mix_hold_the_words_taken(spark):
+    # Every word names its document and place; document 3 has copies, document 4 is longer than many blocks.
+    sizes = {1: 30, 2: 45, 3: 13, 4: 900, 5: 70, 6: 1, 7: 64}
+    texts = {i: "\n ".join(f"{i}:{k}" for k in range(n)) for i, n in sizes.items()}
+    rows = [(i, t, ["a", None, "b"][i % 3]) for i, t in texts.items()] + [(3, texts[3], "a")] * 20 + [(8, None, "a"), (9, " ", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    blocks = mixing.mixed_blocks(docs, block_words=32).collect()
+    assert len({b.slot for b in blocks}) == len(blocks) and all(0 < len(b.text.split()) <= 33 for b in blocks)
+    found: dict[str, int] = {}
+    for b in blocks:
+        for part in b.text.split("\n\n"):
+            doc, first = map(int, part.split()[0].split(":"))
+            assert part.split() == [f"{doc}:{first + k}" for k in range(len(part.split()))] and b.source == ["a", None, "b"][doc % 3]
+            found[doc] = found.get(doc, 0) + len(part.split())
+    _, pieces = mixing.mix_schedule(mixing.distinct_rows(mixing.document_sizes(docs)), 32)
+    ids = {r.row: r.doc_id for r in mixing.document_sizes(docs).collect()}
+    want: dict[int, int] = {}
+    for p in pieces.collect():
+        want[ids[p.row]] = want.get(ids[p.row], 0) + p.words
+    assert found == want and mixing.mixed_blocks(docs.limit(0)).count() == 0
+
+
+def test_drawn_documents_hold_the_words_taken(spark):
+    rows = [(i, "\n".join(f"{i}:{k}" for k in range(100 + i)), "abc"[i % 3]) for i in range(9)] + [(9, None, "a"), (1, "x y", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want, drawn, whole = {}, {}, {(r[0], r[1]) for r in rows}
+    for r in mixing.mixed_documents(docs).collect():
+        want[r.doc_id] = want.get(r.doc_id, 0) + r.taken
+    parts = mixing.draw_documents(docs).collect()
+    for r in parts:
+        drawn[r.doc_id] = drawn.get(r.doc_id, 0) + len(r.text.split())
+        assert any(r.doc_id == i and (text or "").startswith(r.text) for i, text in whole)
+    assert drawn == {i: n for i, n in want.items() if n}
+    assert 1 <= sum((r.doc_id, r.text) not in whole for r in parts) <= 3
+
+
 def test_mix_of_very_large_sources(spark):
     sizes = spark.createDataFrame([(i, "ab"[i % 2], 10**15 + i) for i in range(8)], "row long, source string, size long")
     targets, pieces = mixing.mix_schedule(sizes, block_words=10**12)
@@ -106,6 +142,14 @@ def test_neighbours_of_uneven_length_and_of_small_tables(spark):
         assert sum(len(want[q] & found.get(q, set())) for q in want) >= share * sum(map(len, want.values()))
 
 
+def test_neighbours_among_vectors_of_mixed_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.0, 2.0]), (4, [1.0]), (5, [1.0, 2.0, 3.0]), (6, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(1, 2, 0.5), (1, 3, 0), (2, 3, 1), (2, 1, 0.5), (3, 2, 1), (3, 1, 0)]
+    assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
 def test_scan_loses_nothing_in_a_tight_cluster():
     rng = np.random.default_rng(4)
     x = rng.normal(size=64) + 0.05 * rng.normal(size=(500, 64))
