@@ -94,10 +94,10 @@ FROM ({ENRICHED_HITS_SQL}) WHERE vehicle IS NOT NULL GROUP BY vehicle
 
 def conversion_by_vehicle(hits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per vehicle: views, sessions, conversion hits and converting sessions."""
-    enriched = enrich_hits(hits, settings, keep=["session_id"]).where(F.col("vehicle").isNotNull())
-    per_session = enriched.groupBy("vehicle", "session_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("is_action").alias("a")
-    )
+    # Hits without a vehicle leave after the first aggregate; a filter before it would parse each URL twice.
+    per_session = enrich_hits(hits, settings, keep=["session_id"]).groupBy("vehicle", "session_id").agg(
+        F.count("vehicle").alias("n"), F.sum("is_action").alias("a")
+    ).where(F.col("n") > 0)
     out = per_session.groupBy("vehicle").agg(
         F.sum("n").cast("bigint").alias("n_hits"),
         F.count(F.lit(1)).alias("n_sessions"),
@@ -172,8 +172,8 @@ WHERE rank <= 10
 
 def top_vehicles_per_day(hits: DataFrame, top: int = 10, settings: Settings = DEFAULTS) -> DataFrame:
     """The ``top`` vehicles of each hit day by distinct sessions, then hits, then name."""
-    enriched = enrich_hits(hits, settings, keep=["hit_date", "session_id"]).where(F.col("vehicle").isNotNull())
-    per_session = enriched.groupBy("hit_date", "vehicle", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    enriched = enrich_hits(hits, settings, keep=["hit_date", "session_id"])
+    per_session = enriched.groupBy("hit_date", "vehicle", "session_id").agg(F.count("vehicle").alias("n")).where(F.col("n") > 0)
     per_vehicle = per_session.groupBy("hit_date", "vehicle").agg(
         F.count(F.lit(1)).alias("n_sessions"), F.sum("n").cast("bigint").alias("n_hits")
     )
@@ -352,30 +352,41 @@ def attribute_conversions(sessions: DataFrame, hits: DataFrame, settings: Settin
             .agg(F.sum("credit").alias("credit"), F.sum("n_conversions").alias("n_conversions")).where("n_conversions > 0"))
 
 
-SIMILAR_VEHICLES_SQL = f"""
-WITH v AS (SELECT DISTINCT session_id, vehicle FROM ({ENRICHED_HITS_SQL})
-           WHERE vehicle IS NOT NULL AND session_id NOT IN (SELECT session_id FROM ({CRAWLER_SESSIONS_SQL}))),
+VEHICLE_SIMILARITY_SQL = f"""
+WITH crawlers AS ({CRAWLER_SESSIONS_SQL}),
+     v AS (SELECT DISTINCT session_id, vehicle FROM ({ENRICHED_HITS_SQL})
+           WHERE vehicle IS NOT NULL AND session_id NOT IN (SELECT session_id FROM crawlers)),
      n AS (SELECT vehicle, count(*) AS n FROM v GROUP BY 1),
      p AS (SELECT a.vehicle, b.vehicle AS other_vehicle, count(*)::BIGINT AS n_both
-           FROM v a JOIN v b USING (session_id) WHERE a.vehicle <> b.vehicle GROUP BY 1, 2),
-     s AS (SELECT p.*, n_both::DOUBLE / (a.n + b.n - n_both) AS similarity
-           FROM p JOIN n a ON a.vehicle = p.vehicle JOIN n b ON b.vehicle = p.other_vehicle)
+           FROM v a JOIN v b USING (session_id) WHERE a.vehicle <> b.vehicle GROUP BY 1, 2)
+SELECT p.*, n_both::DOUBLE / (a.n + b.n - n_both) AS similarity
+FROM p JOIN n a ON a.vehicle = p.vehicle JOIN n b ON b.vehicle = p.other_vehicle
+"""
+
+SIMILAR_VEHICLES_SQL = f"""
 SELECT vehicle, rank::INTEGER AS rank, other_vehicle, n_both, similarity FROM (
-  SELECT *, row_number() OVER (PARTITION BY vehicle ORDER BY similarity DESC, n_both DESC, other_vehicle) AS rank FROM s)
+  SELECT *, row_number() OVER (PARTITION BY vehicle ORDER BY similarity DESC, n_both DESC, other_vehicle) AS rank
+  FROM ({VEHICLE_SIMILARITY_SQL}))
 WHERE rank <= 5
 """
 
 
-def similar_vehicles(hits: DataFrame, top: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ``top`` vehicles most often viewed by the same sessions as each vehicle (Jaccard similarity).
+def vehicles_by_session(hits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``(session_id, vehicles)``: the distinct vehicles each session viewed, crawlers left out.
 
-    Crawlers are left out first, so a session has fewer hits than marks a crawler and its pairs
-    are bounded. Pairs are made inside the session's row and counted once per pair of vehicles.
+    A session has fewer hits than marks a crawler, so its list and the pairs within it are bounded.
+    """
+    return materialize(
+        enrich_hits(hits, settings, keep=["session_id"]).where(F.col("vehicle").isNotNull())
+        .join(crawler_sessions(hits, settings=settings).select("session_id"), "session_id", "left_anti")
+        .groupBy("session_id").agg(F.array_sort(F.collect_set("vehicle")).alias("vehicles")))
+
+
+def vehicle_similarity(viewed: DataFrame) -> DataFrame:
+    """Jaccard similarity of each two vehicles by the sessions that viewed them, one row each way.
+
+    Pairs are made inside the session's row and counted once per pair of vehicles.
     """
-    viewed = (enrich_hits(hits, settings, keep=["session_id"]).where(F.col("vehicle").isNotNull())
-              .join(crawler_sessions(hits, settings=settings).select("session_id"), "session_id", "left_anti")
-              .groupBy("session_id").agg(F.array_sort(F.collect_set("vehicle")).alias("vehicles")))
-    viewed = materialize(viewed)
     own = viewed.select(F.explode("vehicles").alias("vehicle")).groupBy("vehicle").agg(F.count("*").alias("n"))
     both = (viewed.where(F.size("vehicles") > 1).select("vehicles", F.posexplode("vehicles").alias("place", "a"))
             .select("a", F.explode(F.expr("slice(vehicles, place + 2, size(vehicles))")).alias("b"))
@@ -383,9 +394,95 @@ def similar_vehicles(hits: DataFrame, top: int = 5, settings: Settings = DEFAULT
     alike = (both.join(own.select(F.col("vehicle").alias("a"), F.col("n").alias("n_a")), "a")
              .join(own.select(F.col("vehicle").alias("b"), F.col("n").alias("n_b")), "b")
              .withColumn("similarity", F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))))
-    each_way = alike.select(F.inline(F.array(
+    return alike.select(F.inline(F.array(
         F.struct(F.col("a").alias("vehicle"), F.col("b").alias("other_vehicle"), "n_both", "similarity"),
         F.struct(F.col("b").alias("vehicle"), F.col("a").alias("other_vehicle"), "n_both", "similarity"))))
+
+
+def similar_vehicles(hits: DataFrame, top: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``top`` vehicles most often viewed by the same sessions as each vehicle."""
     best = Window.partitionBy("vehicle").orderBy(F.desc("similarity"), F.desc("n_both"), "other_vehicle")
-    return (each_way.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-            .select("vehicle", "rank", "other_vehicle", "n_both", "similarity"))
+    return (vehicle_similarity(vehicles_by_session(hits, settings)).withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= top).select("vehicle", "rank", "other_vehicle", "n_both", "similarity"))
+
+
+SESSION_FUNNEL_BY_SOURCE_SQL = f"""
+WITH f AS (
+  SELECT session_id, CASE WHEN first_source IN ('google_poisk', 'google_poisk_web') THEN 'google' ELSE first_source END AS url_source
+  FROM ({FIRST_TOUCH_SOURCE_SQL})),
+ h AS (
+  SELECT session_id, coalesce(bool_or(event_category = 'listing'), false) AS listing,
+         coalesce(bool_or(event_action = 'card_open'), false) AS card,
+         coalesce(bool_or(event_action = 'sub_open_dialog_click'), false) AS dialog,
+         coalesce(bool_or(event_action = 'sub_car_claim_submit_click'), false) AS submit, max(is_action) AS converted
+  FROM ({ENRICHED_HITS_SQL}) GROUP BY 1)
+SELECT url_source, count(*)::BIGINT AS n_sessions, count(*) FILTER (WHERE listing)::BIGINT AS n_listing,
+       count(*) FILTER (WHERE listing AND card)::BIGINT AS n_card,
+       count(*) FILTER (WHERE listing AND card AND dialog)::BIGINT AS n_dialog,
+       count(*) FILTER (WHERE listing AND card AND dialog AND submit)::BIGINT AS n_submit,
+       count(*) FILTER (WHERE listing AND card AND converted = 1)::BIGINT AS n_converted,
+       (count(*) FILTER (WHERE listing AND card AND converted = 1))::DOUBLE / nullif(count(*) FILTER (WHERE listing AND card), 0)
+         AS card_conversion_rate
+FROM f JOIN h USING (session_id) GROUP BY 1
+"""
+
+
+def session_funnel_by_source(hits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sessions of each first-touch URL source that reach a listing, a car card, the claim dialog and a sent claim.
+
+    A session counts at a step if it took every step before it too, in any order. All of it comes
+    out of one aggregate per session.
+    """
+    steps = {"listing": F.col("event_category") == "listing", "card": F.col("event_action") == "card_open",
+             "dialog": F.col("event_action") == "sub_open_dialog_click", "submit": F.col("event_action") == "sub_car_claim_submit_click"}
+    touch = F.when(F.col("url_source").isNotNull(), F.struct("hit_number", "hit_date", "row_id", "url_source"))
+    enriched = enrich_hits(hits, settings, keep=["session_id", "hit_number", "hit_date", "row_id", "event_category", "event_action"])
+    by_session = enriched.groupBy("session_id").agg(
+        F.min(touch)["url_source"].alias("first_source"), F.max("is_action").alias("is_action"),
+        *(F.max(taken).alias(name) for name, taken in steps.items())).where(F.col("first_source").isNotNull())
+    source = F.col("first_source")
+    for alias, target in settings.source_aliases:
+        source = F.when(F.col("first_source") == alias, target).otherwise(source)
+    reached, counts = F.lit(True), []
+    for name in steps:
+        reached = reached & F.col(name)
+        counts.append(F.count(F.when(reached, 1)).alias(f"n_{name}"))
+    converted = F.col("listing") & F.col("card") & (F.col("is_action") == 1)
+    out = by_session.groupBy(source.alias("url_source")).agg(
+        F.count("*").alias("n_sessions"), *counts, F.count(F.when(converted, 1)).alias("n_converted"))
+    return out.withColumn("card_conversion_rate", F.when(F.col("n_card") > 0, F.col("n_converted") / F.col("n_card")))
+
+
+WATCH_TRACKING_SQL = """
+WITH c AS (SELECT hit_date, coalesce(event_action, '(none)') AS event_action, count(DISTINCT row_id) AS n FROM ga_hits GROUP BY 1, 2),
+ d AS (SELECT unnest(generate_series(min(hit_date), max(hit_date), INTERVAL 1 DAY))::DATE AS hit_date FROM c),
+ g AS (SELECT d.hit_date, a.event_action, coalesce(c.n, 0) AS n
+       FROM d CROSS JOIN (SELECT DISTINCT event_action FROM c) a LEFT JOIN c ON c.hit_date = d.hit_date AND c.event_action = a.event_action),
+ w AS (SELECT *, avg(n) OVER b AS expected_hits, stddev_pop(n) OVER b AS spread, count(*) OVER b AS n_days FROM g
+       WINDOW b AS (PARTITION BY event_action ORDER BY hit_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT hit_date, event_action, n::BIGINT AS n_hits, expected_hits, abs(n - expected_hits) > 3 * spread AS is_alert
+FROM w WHERE n_days = 28 AND (n > 0 OR expected_hits > 0)
+"""
+
+
+def watch_tracking(hits: DataFrame, baseline_days: int = 28, settings: Settings = DEFAULTS) -> DataFrame:
+    """Days on which an event action occurs far more or less often than in the ``baseline_days`` before.
+
+    An alert is a count more than three standard deviations away from the mean. Each daily count is
+    handed to the days whose baseline it belongs to, so days without hits need no rows of their own, and the
+    test compares whole numbers.
+    """
+    counts = materialize(hits.groupBy("hit_date", F.coalesce("event_action", F.lit(settings.fill_value)).alias("event_action"))
+                         .agg(F.count_distinct("row_id").alias("n")))
+    span = counts.agg(F.date_add(F.min("hit_date"), baseline_days).alias("first"), F.max("hit_date").alias("last")).first()
+    spread = counts.select("event_action", "n", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))).alias("later"), "hit_date")
+    earlier, exact = F.col("later") > 0, F.col("n").cast("decimal(16,0)")
+    days = spread.groupBy(F.expr("date_add(hit_date, later)").alias("hit_date"), "event_action").agg(
+        F.sum(F.when(earlier, 0).otherwise(F.col("n"))).alias("n_hits"), F.sum(F.when(earlier, F.col("n")).otherwise(0)).alias("total"),
+        F.coalesce(F.sum(F.when(earlier, exact * exact)), F.lit(0)).cast("decimal(34,0)").alias("squares"))
+    # Both sides of |n - mean| > 3 * deviation, squared and multiplied by the squared number of days.
+    total = F.col("total").cast("decimal(18,0)")
+    distance = (F.col("n_hits") * baseline_days - F.col("total")).cast("decimal(18,0)")
+    return days.where(F.col("hit_date").between(F.lit(span.first).cast("date"), F.lit(span.last).cast("date"))).select(
+        "hit_date", "event_action", "n_hits", (F.col("total") / baseline_days).alias("expected_hits"),
+        (distance * distance > 9 * (baseline_days * F.col("squares") - total * total)).alias("is_alert"))

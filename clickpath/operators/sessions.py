@@ -124,7 +124,9 @@ def validate_hits(hits: DataFrame, sessions: DataFrame) -> DataFrame:
     )
     parts.append(repeated.select(F.lit("repeated_hit_number").alias("check"), "n_rows"))
     known = sessions.select("session_id").distinct()
-    orphans = hits.join(known, "session_id", "left_anti").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    # Hits are counted per session first, so a crawler's session meets the join as one row.
+    orphans = hits.groupBy("session_id").count().join(known, "session_id", "left_anti").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("n_rows"))
     parts.append(orphans.select(F.lit("no_session").alias("check"), "n_rows"))
     out = parts[0]
     for p in parts[1:]:

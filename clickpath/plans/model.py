@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickpath import runtime
 from clickpath.modeling import boosting, encoding, split
-from clickpath.operators import features, reports
+from clickpath.operators import drift, features, reports
 from clickpath.operators.sessions import dedupe_sessions, fill_categoricals
 from clickpath.schemas import FEATURE_LIST, HIT_TABLE, SESSION_TABLE, check_schema
 from clickpath.sources.tables import Tables
@@ -194,3 +194,8 @@ def sweep_tree_depth_job(spark: SparkSession, root: str, depths=(2, 3, 4, 6), li
     rows = boosting.sweep(built, hf, depths, limits)
     built.unpersist()
     return spark.createDataFrame(rows, "depth int, max_rounds int, best_rounds int, f1_test double")
+
+
+def model_drift_report_job(spark: SparkSession, root: str) -> DataFrame:
+    listed = Tables(spark, root).model_features.where(F.col("model_name") == "last")
+    return drift.model_drift_report(*checked_tables(spark, root), listed)

@@ -56,8 +56,9 @@ def drop_non_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_features_label_job(spark: SparkSession, root: str) -> DataFrame:
+    """The label side of the feature table; the predictors are not built for it."""
     t = Tables(spark, root)
-    _, label = features.split_features_label(features.build_features(t.ga_sessions, t.ga_hits))
+    _, label = features.split_features_label(reports.attach_labels_to_sessions(t.ga_sessions, t.ga_hits))
     return label
 
 
@@ -118,3 +119,11 @@ def attribute_conversions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_vehicles_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.similar_vehicles(Tables(spark, root).ga_hits)
+
+
+def session_funnel_by_source_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.session_funnel_by_source(Tables(spark, root).ga_hits)
+
+
+def watch_tracking_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.watch_tracking(Tables(spark, root).ga_hits)
