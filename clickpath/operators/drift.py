@@ -59,11 +59,11 @@ def model_drift_report(sessions: DataFrame, hits: DataFrame, feature_list: DataF
     def means(totals: DataFrame) -> DataFrame:
         """Sums per feature in either part, divided by the part's sessions."""
         return totals.groupBy("key").agg(*(
-            (F.coalesce(F.sum(part), F.lit(0.0)) / F.lit(size or None).cast("double")).alias(f"{part}_mean")
+            (F.sum(part) / F.lit(size or None).cast("double")).alias(f"{part}_mean")
             for part, size in (("train", sizes.old), ("new", sizes.new))))
 
     def by_part(value):
-        return [F.sum(F.when(old, value)).cast("double").alias("train"), F.sum(F.when(new, value)).cast("double").alias("new")]
+        return [F.sum(F.when(part, value).otherwise(0)).cast("double").alias(name) for part, name in ((old, "train"), (new, "new"))]
 
     entries = F.map_concat("features", F.create_map(F.lit("visit_number"), F.col("visit_number").cast("double")))
     numbers = built.select("is_new", F.explode(entries).alias("key", "value")).groupBy("key").agg(*by_part(F.col("value")))
@@ -72,9 +72,10 @@ def model_drift_report(sessions: DataFrame, hits: DataFrame, feature_list: DataF
         *by_part(F.lit(1)), F.count(F.when(old & (F.col("is_action") == 1), 1)).alias("k"), F.count(F.when(old, F.col("is_action"))).alias("n"))
     code = (F.col("k") + F.lit(sizes.rate).cast("double")) / (F.col("n") + 1)
     coded = values.select("key", (F.col("train") * code).alias("train"), (F.col("new") * code).alias("new"))
-    found = means(numbers.unionByName(coded))
+    found = means(numbers.unionByName(coded)).withColumn("occurs", F.lit(True))
     key = F.concat(F.coalesce(block_prefix("block"), F.lit("")), "raw_key")
-    absent = [F.coalesce(f"{part}_mean", F.lit(0.0 if size else None).cast("double")).alias(f"{part}_mean")
-              for part, size in (("train", sizes.old), ("new", sizes.new))]
+    # A key that neither part has is 0 in every session there is.
+    filled = [F.when(F.col("occurs"), F.col(name)).otherwise(F.lit(0.0 if size else None).cast("double")).alias(name)
+              for name, size in (("train_mean", sizes.old), ("new_mean", sizes.new))]
     return feature_list.withColumn("key", key).join(found, "key", "left").select(
-        "feature_index", "feature_name", "block", "raw_key", *absent)
+        "feature_index", "feature_name", "block", "raw_key", *filled)
