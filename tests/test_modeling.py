@@ -7,11 +7,14 @@ import tempfile
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickpath import schemas
 from clickpath.config import CATEGORICALS
-from clickpath.modeling import boosting, encoding, split
+from clickpath.modeling import boosting, encoding, split, trees
 
 
 def _labelled(spark, n=400):
@@ -139,6 +142,24 @@ def test_training_with_many_keys_uses_sparse_vectors(spark):
     assert [tuple(r) for r in boosting.score(run.model, new).collect()] == [("new", 1)]
 
 
+def test_trees_lose_as_much_as_mllib_and_skip_zeros(spark):
+    """Labels follow two of 60 keys with some noise; all made up."""
+    rows = []
+    for i in range(500):
+        cells = {0: float(i % 7), 1 + i % 59: 0.5 + i % 2}
+        label = float((i % 7 > 4) != (i % 11 == 0) or i % 59 == 3)
+        rows.append((f"s{i}", label, 3.0 if label else 1.0, Vectors.sparse(60, cells)))
+    df = spark.createDataFrame(rows, T.StructType([
+        T.StructField("session_id", T.StringType()), T.StructField("label", T.DoubleType()),
+        T.StructField("weight", T.DoubleType()), T.StructField("vector", VectorUDT())]))
+    binned = trees.bin_rows(df, 42)
+    assert sum(len(block.rows) for block in binned.blocks.collect()) < 2 * 500
+    fitted = trees.fit(binned, 3, 15)
+    binned.blocks.unpersist()
+    mllib = GBTClassifier(featuresCol="vector", weightCol="weight", maxDepth=3, maxIter=15, seed=42).fit(df)
+    assert [loss for loss, _ in fitted.by_round(df)] == pytest.approx(mllib.evaluateEachIteration(df), rel=0.02)
+
+
 def test_keys_encode_alike_whether_broadcast_or_joined(spark):
     df = _planted(spark, 200).withColumn("label", F.col("is_action").cast("double"))
     model = boosting.fit_dictionary(df, boosting.TrainParams())
