@@ -148,15 +148,19 @@ def recommend_vehicles(sessions: DataFrame, hits: DataFrame, top: int = 3, setti
     """Up to ``top`` vehicles that each visitor hasn't viewed, by their summed similarity to those viewed.
 
     Suggestions depend only on what was viewed, so they are worked out once for each distinct set of
-    vehicles and then handed to all visitors who viewed that set.
+    vehicles and then handed to all visitors who viewed that set. Sets are dealt out before they meet
+    the similarities, so that their many scores are summed and ranked where they arise.
     """
     by_session = vehicles_by_session(hits, settings)
+    similarity = materialize(vehicle_similarity(by_session))
     visitors = materialize(
         visits_of_visitors(sessions).select("session_id", "visitor_id").join(by_session, "session_id")
         .select("visitor_id", F.explode("vehicles").alias("vehicle"))
         .groupBy("visitor_id").agg(F.array_sort(F.collect_set("vehicle")).alias("viewed")))
-    scores = (visitors.select("viewed").distinct().select("viewed", F.explode("viewed").alias("vehicle"))
-              .join(vehicle_similarity(by_session), "vehicle")
+    # A given number of partitions is kept: the sets are small, their scores are not.
+    partitions = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scores = (visitors.select("viewed").distinct().repartition(partitions, "viewed")
+              .select("viewed", F.explode("viewed").alias("vehicle")).join(similarity, "vehicle")
               .where(~F.array_contains("viewed", F.col("other_vehicle")))
               .groupBy("viewed", "other_vehicle").agg(F.round(F.sum("similarity"), 9).alias("score")).where("score > 0"))
     best = Window.partitionBy("viewed").orderBy(F.desc("score"), "other_vehicle")
