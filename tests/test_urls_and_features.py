@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from clickpath.config import CATEGORICALS
 from clickpath.functions import extract_brand, extract_query_keys, extract_utm_medium, extract_utm_source
 from clickpath.functions import extract_vehicle, flag_action
 from clickpath.operators import features
+from clickpath.plans import model as model_jobs
+from clickpath.schemas import FEATURE_LIST
 
 VEHICLE_CASES = [
     ("h/cars/all/skoda/rapid/bf24b977?x=1", "skoda/rapid"),
@@ -141,3 +144,15 @@ def test_plan_has_no_python_or_cartesian(spark):
     plan = features.build_features(sess, hits)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_features_that_share_a_name_get_columns_of_their_own(spark, tmp_path):
+    listed = spark.createDataFrame(
+        [("last", 14, "src__google", "source", "google"), ("last", 15, "src__google_2", "source", "google 2"), ("last", 16, "src__google", "source", "Google")],
+        FEATURE_LIST)
+    built = spark.createDataFrame([("s", 1, 3, {"src__google": 0.25, "src__Google": 0.5})],
+                                  "session_id string, is_action int, visit_number long, features map<string,double>")
+    built = built.select("*", *(F.lit("x").alias(c) for c in CATEGORICALS))
+    written = model_jobs.write_wide_features(spark, built, listed, str(tmp_path / "wide"))
+    assert [r.rates for r in written.collect()] == [[0.25, 0.0, 0.5]]
+    assert spark.read.parquet(str(tmp_path / "wide")).columns[-3:] == ["src__google", "src__google_2", "src__google_3"]
