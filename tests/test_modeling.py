@@ -123,6 +123,14 @@ def test_cut_scores_equal_refitted_cut_models(spark):
     boosting.release(prep)
 
 
+def test_sweep_reads_each_part_once_per_depth(spark, monkeypatch):
+    read, by_round = [], trees.BoostedTrees.by_round
+    monkeypatch.setattr(trees.BoostedTrees, "by_round", lambda self, rows: read.append(rows) or by_round(self, rows))
+    found = boosting.sweep(_planted(spark, 200), None, [1, 2], [2, 3], boosting.TrainParams(use_blocks=False), parallelism=1)
+    assert [row[:2] for row in found] == [(1, 2), (1, 3), (2, 2), (2, 3)]
+    assert len(read) == 4
+
+
 def test_training_with_many_keys_uses_sparse_vectors(spark):
     """12,000 vehicles, each viewed by one session, beside a rule on one brand; all made up."""
     rows = [(f"s{i}", i % 4, int(i % 4 == 0), {f"car__v{30 * i + k}": 0.5 for k in range(30)} | {"brand__kia": float(i % 4 == 0), "brand__never": 0.0})
