@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickpath.config import CATEGORICALS
 from clickpath.functions import extract_brand, extract_query_keys, extract_utm_medium, extract_utm_source
 from clickpath.functions import extract_vehicle, flag_action
-from clickpath.operators import features
+from clickpath.operators import features, hits
 from clickpath.plans import model as model_jobs
 from clickpath.schemas import FEATURE_LIST
 
@@ -156,3 +156,12 @@ def test_features_that_share_a_name_get_columns_of_their_own(spark, tmp_path):
     written = model_jobs.write_wide_features(spark, built, listed, str(tmp_path / "wide"))
     assert [r.rates for r in written.collect()] == [[0.25, 0.0, 0.5]]
     assert spark.read.parquet(str(tmp_path / "wide")).columns[-3:] == ["src__google", "src__google_2", "src__google_3"]
+
+
+def test_a_page_path_is_searched_for_vehicles_once(spark):
+    pages = spark.createDataFrame([("s", "host/cars/all/skoda/rapid?utm_source=a", None), ("s", "host/cars", None), ("s", None, None)],
+                                  "session_id string, hit_page_path string, event_action string")
+    found = hits.enrich_hits(pages).select("vehicle", "brand")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    assert [tuple(r) for r in found.collect()] == [("skoda/rapid", "skoda"), (None, None), (None, None)]
