@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpath import schemas
-from clickpath.config import CATEGORICALS
+from clickpath.config import CATEGORICALS, TARGET_ACTIONS
 from clickpath.modeling import boosting, encoding, split, trees
+from clickpath.operators import features
+from clickpath.operators.sessions import SESSION_COLUMNS
 
 
 def _labelled(spark, n=400):
@@ -176,6 +179,25 @@ def test_keys_encode_alike_whether_broadcast_or_joined(spark):
     assert found[0] == found[1] == found[2]
 
 
+def test_small_dictionaries_need_no_join(spark):
+    df = _planted(spark, 50).withColumn("label", F.col("is_action").cast("double"))
+    model = boosting.fit_dictionary(df, boosting.TrainParams())
+    with mock.patch.object(boosting, "materialize", lambda rows, schema: rows):
+        plan = boosting.vectors(df, model, ["session_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
+
+
+def test_session_attributes_need_no_page_paths(spark):
+    sessions = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c")], "row_id long, session_id string")
+    sessions = sessions.select("*", *(F.concat(F.lit("v"), "row_id").alias(c) for c in SESSION_COLUMNS if c != "row_id"))
+    hits = spark.createDataFrame([("a", "h/cars/all/kia/rio", TARGET_ACTIONS[0]), ("a", "h/", None), ("b", "h/?utm_source=x", "view"),
+                                  ("d", "h/", TARGET_ACTIONS[0])], "session_id string, hit_page_path string, event_action string")
+    found = features.labelled_attributes(sessions, hits)
+    assert "regexp_extract" not in found._jdf.queryExecution().optimizedPlan().toString()
+    expected = features.build_features(sessions, hits).drop("features")
+    assert sorted(map(str, found.drop("features").collect())) == sorted(map(str, expected.collect()))
+
+
 def test_wrong_columns_are_named(spark):
     rows = spark.createDataFrame([("s", "1")], "session_id string, visit_number string")
     with pytest.raises(schemas.SchemaError, match="ga_sessions.client_id is missing.*ga_sessions.visit_number is string, not bigint"):
