@@ -52,10 +52,9 @@ def ordered_target_statistics(labelled: DataFrame, categoricals: Sequence[str] =
     """
     rows = labelled.where(F.col(label).isNotNull())
     prior = rows.agg(F.avg(F.col(label).cast("double")).alias("p")).collect()[0]["p"] or 0.0
-    ordered = rows.withColumn("rank", F.xxhash64(F.lit(f"ots:{seed}"), F.col(key)))
-    long = _long_values(ordered, categoricals, [key, label, "rank"]).withColumn(
-        "segment", F.shiftright("rank", 64 - segment_bits)
-    )
+    rank = F.xxhash64(F.lit(f"ots:{seed}"), F.col(key))
+    long = _long_values(
+        rows.withColumn("segment", F.shiftright(rank, 64 - segment_bits).cast("tinyint")), categoricals, [key, label, "segment"])
     group = ["column_name", "value"]
     totals = long.groupBy(*group, "segment").agg(
         F.count(F.lit(1)).alias("seg_n"), F.sum(F.col(label)).alias("seg_pos")
@@ -67,7 +66,8 @@ def ordered_target_statistics(labelled: DataFrame, categoricals: Sequence[str] =
         F.coalesce(F.sum("seg_pos").over(earlier), F.lit(0)).alias("pos_carried"),
     )
     within = Window.partitionBy(*group, "segment").orderBy("rank", key).rowsBetween(Window.unboundedPreceding, -1)
-    stats = long.join(carried, [*group, "segment"]).select(
+    # The rank is worked out again after the shuffle, which would otherwise carry it once per column.
+    stats = long.join(carried, [*group, "segment"]).withColumn("rank", rank).select(
         key, *group, "rank",
         (F.col("n_carried") + F.count(F.lit(1)).over(within)).alias("n_before"),
         (F.col("pos_carried") + F.coalesce(F.sum(F.col(label)).over(within), F.lit(0))).alias("positives_before"),
