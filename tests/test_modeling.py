@@ -8,6 +8,7 @@ from dataclasses import replace
 from unittest import mock
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
@@ -202,3 +203,20 @@ def test_wrong_columns_are_named(spark):
     rows = spark.createDataFrame([("s", "1")], "session_id string, visit_number string")
     with pytest.raises(schemas.SchemaError, match="ga_sessions.client_id is missing.*ga_sessions.visit_number is string, not bigint"):
         schemas.check_schema(rows, schemas.SESSION_TABLE, "ga_sessions")
+
+
+def test_boosting_rounds_seldom_cache_rows_and_gather_a_few_at_a_time(spark, monkeypatch):
+    """A label that follows one of 40 keys; all made up."""
+    rows = [(f"s{i}", float(i % 7 > 4), 1.0, Vectors.sparse(40, {0: float(i % 7), 1 + i % 39: 1.0})) for i in range(300)]
+    binned = trees.bin_rows(spark.createDataFrame(rows, T.StructType([
+        T.StructField("session_id", T.StringType()), T.StructField("label", T.DoubleType()),
+        T.StructField("weight", T.DoubleType()), T.StructField("vector", VectorUDT())])), 42)
+    block = binned.blocks.first()
+    at_once = trees._histogram(binned.bins, block, [], True)
+    monkeypatch.setattr(trees, "GATHERED", 10)
+    assert (trees._histogram(binned.bins, block, [], True) == at_once).all()
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda self, *level: cached.append(self) or persist(self, *level))
+    assert trees.fit(binned, 2, 12).getNumTrees == 12
+    assert len(cached) == 2
+    binned.blocks.unpersist()
